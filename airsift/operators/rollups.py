@@ -138,3 +138,8 @@ FROM s GROUP BY ALL"""
 HOURLY_ROLLUP_SQL = hourly_sql(NORMALIZE_READINGS_SQL)
 DAILY_ROLLUP_SQL = daily_sql(NORMALIZE_READINGS_SQL)
 WEEKLY_ROLLUP_SQL = weekly_sql(NORMALIZE_READINGS_SQL)
+
+NEW_YEAR_WEEK_SPLITS_SQL = f"""
+WITH w AS ({WEEKLY_ROLLUP_SQL})
+SELECT week_start, station_id, count(*) AS weekly_rows, count(DISTINCT year) AS years,
+  count(DISTINCT station_name) AS names FROM w GROUP BY 1, 2 HAVING count(*) > 1"""
