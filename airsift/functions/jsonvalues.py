@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Kind names ``schema_of_variant`` reports for JSON numbers.
-_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 # Text that Python's int() and the station-id rule accept: optional spaces, sign, digits.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
@@ -33,18 +33,13 @@ def field(v: Column, key: str) -> Column:
 
 
 def kind(v: Column) -> Column:
-    """JSON kind of a variant: OBJECT, ARRAY, STRING, NUMBER, BOOLEAN, NULL; SQL NULL if absent."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s.startswith("OBJECT"), F.lit("OBJECT"))
-        .when(s.startswith("ARRAY"), F.lit("ARRAY"))
-        .when(s == "STRING", F.lit("STRING"))
-        .when(s == "BOOLEAN", F.lit("BOOLEAN"))
-        .when(s == "VOID", F.lit("NULL"))
-        .when(s.isin(*_NUMBER_KINDS) | s.startswith("DECIMAL"), F.lit("NUMBER"))
-        .otherwise(F.lit("OTHER"))
-    )
+    """JSON kind of a variant: OBJECT, ARRAY, STRING, NUMBER, BOOLEAN or NULL (JSON null).
+
+    SQL NULL when the value itself is absent.
+    """
+    head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    return (F.when(head.isin(*_NUMBER_KINDS), F.lit("NUMBER"))
+            .when(head == "VOID", F.lit("NULL")).otherwise(head))
 
 
 def is_object(v: Column) -> Column:

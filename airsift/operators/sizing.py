@@ -1,0 +1,23 @@
+"""Broadcast a join side only when its measured size is bounded."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
+                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it holds at most ``limit`` rows.
+
+    The row count is measured (one small job) rather than assumed; beyond the limit the
+    planner's shuffle join is used, and adaptive execution splits skewed partitions.
+    """
+    if small.limit(limit + 1).count() <= limit:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
