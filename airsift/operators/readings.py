@@ -37,11 +37,14 @@ def drop_untimed(df: DataFrame, column: str = "measured_at") -> DataFrame:
     return df.filter(F.col(column).isNotNull())
 
 
-def normalize_readings(bronze: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
-    """Silver readings: renamed, city added, coordinates extracted, untimed rows dropped."""
+def normalize_readings(bronze: DataFrame, city: str | None = DEFAULT_CITY) -> DataFrame:
+    """Silver readings: renamed, city added, coordinates extracted, untimed rows dropped.
+
+    With ``city=None`` the bronze rows carry their own ``city`` column (several cities).
+    """
     cols = {silver: F.col(b) for b, silver in SILVER_RENAMES.items()}
     cols.update({p: F.col(p) for p in ("no2", "pm10", "pm25", "so2", "o3", "co")})
-    cols["city"] = F.lit(city)
+    cols["city"] = F.col("city") if city is None else F.lit(city)
     cols["latitude"] = coordinate(F.col("geo_point_2d"), "lat")
     cols["longitude"] = coordinate(F.col("geo_point_2d"), "lon")
     timed = bronze.filter(F.col("fecha_carg").isNotNull())
