@@ -15,7 +15,12 @@ def coordinate(geo_point_text: Column, key: str) -> Column:
     itself holds JSON counts as not an object), or when the value is missing, null, an
     array, an object or non-numeric text.
     """
-    v = J.field(J.parse(geo_point_text), key)
+    return coordinate_of(J.parse(geo_point_text), key)
+
+
+def coordinate_of(geo_point: Column, key: str) -> Column:
+    """``lat`` or ``lon`` of an already parsed point (see ``coordinate``)."""
+    v = J.field(geo_point, key)
     k = J.kind(v)
     return (
         F.when(k == "NUMBER", F.try_variant_get(v, "$", "double"))

@@ -42,6 +42,14 @@ def kind(v: Column) -> Column:
             .when(head == "VOID", F.lit("NULL")).otherwise(head))
 
 
+def text_is_object(text: Column) -> Column:
+    """Whether JSON text (already known to parse) holds an object: its first token is ``{``.
+
+    Cheaper than inspecting the parsed value, which walks the whole document.
+    """
+    return text.rlike(r"^[ \t\n\r]*\{")
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 

@@ -90,17 +90,23 @@ def declared_pollutants(parametros):
 
 
 def sensor_coverage(bronze: DataFrame) -> DataFrame:
-    """Per station and pollutant: declared anywhere, rows, rows with the column filled."""
+    """Per station and pollutant: declared anywhere, rows, rows with the column filled.
+
+    Rows are first counted per (station, parametros) text, which has few distinct values,
+    so the list is parsed once per distinct text rather than once per row.
+    """
+    per_text = bronze.groupBy(F.col("objectid").alias("station_id"), "parametros").agg(
+        _count("rows"), *[F.count(p).alias(f"f_{p}") for p in POLLUTANTS])
     declared = declared_pollutants(F.col("parametros"))
-    aggs = [_count("rows")]
+    aggs = [F.sum("rows").cast("bigint").alias("rows")]
     for p in POLLUTANTS:
         aggs.append(F.coalesce(F.bool_or(F.array_contains(declared, p)), F.lit(False)).alias(f"d_{p}"))
-        aggs.append(F.count(p).cast("bigint").alias(f"f_{p}"))
-    per_station = bronze.groupBy(F.col("objectid").alias("station_id")).agg(*aggs)
+        aggs.append(F.sum(f"f_{p}").cast("bigint").alias(f"f_{p}"))
+    per_station = per_text.groupBy("station_id").agg(*aggs)
     stacked = ", ".join(f"'{p}', d_{p}, f_{p}" for p in POLLUTANTS)
     return per_station.selectExpr(
         "station_id", f"stack({len(POLLUTANTS)}, {stacked}) AS (pollutant, declared, filled_rows)", "rows"
-    ).select("station_id", "pollutant", "declared", F.col("rows").cast("bigint"), "filled_rows")
+    ).select("station_id", "pollutant", "declared", "rows", "filled_rows")
 
 
 def station_coordinates(readings: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airsift.functions import bands, calendar
-from airsift.functions.geo import coordinate
+from airsift.functions.geo import coordinate_of
+from airsift.functions.jsonvalues import parse
 from airsift.schemas import DETAIL_COLUMNS, SILVER_COLUMNS
 
 # The city the network reports for; a parameter of every job.
@@ -45,9 +46,10 @@ def normalize_readings(bronze: DataFrame, city: str | None = DEFAULT_CITY) -> Da
     cols = {silver: F.col(b) for b, silver in SILVER_RENAMES.items()}
     cols.update({p: F.col(p) for p in ("no2", "pm10", "pm25", "so2", "o3", "co")})
     cols["city"] = F.col("city") if city is None else F.lit(city)
-    cols["latitude"] = coordinate(F.col("geo_point_2d"), "lat")
-    cols["longitude"] = coordinate(F.col("geo_point_2d"), "lon")
-    timed = bronze.filter(F.col("fecha_carg").isNotNull())
+    # The point is parsed once; both coordinates read from the parsed value.
+    cols["latitude"] = coordinate_of(F.col("_geo"), "lat")
+    cols["longitude"] = coordinate_of(F.col("_geo"), "lon")
+    timed = bronze.filter(F.col("fecha_carg").isNotNull()).withColumn("_geo", parse(F.col("geo_point_2d")))
     return timed.select(*[cols[c].alias(c) for c in SILVER_COLUMNS])
 
 

@@ -22,14 +22,32 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root``; project tables get their declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` under ``root``; project tables get their declared schema.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster has cores is
+    spread over all cores (see ``spread``).
+    """
     reader = spark.read
     schema = _SCHEMAS.get(name)
     if schema is not None:
         # Bronze's id is declared NOT NULL for writers; readers accept what is stored.
         reader = reader.schema(_nullable(schema))
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer partitions than cores.
+
+    A small table in one Parquet row group is read by one task, which leaves CPU-heavy
+    work (JSON parsing, per-record checks) on one core. Large inputs already have more
+    splits than cores and are returned unchanged, so this never shuffles big data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _nullable(schema):
