@@ -181,3 +181,81 @@ def stale_weekly_rows(spark: SparkSession, data_dir: str, start: datetime = REPL
     return j.filter(differs).select(
         *key, F.col("r_reading_count").alias("replay_readings"), F.col("r_days_with_data").alias("replay_days"),
         F.col("f_reading_count").alias("full_readings"), F.col("f_days_with_data").alias("full_days"))
+
+
+# Reference SQL (DuckDB) of the jobs above at their default parameters.
+def _sql_ts(t: datetime) -> str:
+    return f"TIMESTAMPTZ '{t.isoformat(sep=' ')}+00'"
+
+
+def _sql_silver(where: str = "") -> str:
+    base = R.NORMALIZE_READINGS_SQL
+    return f"SELECT * FROM ({base}) s {('WHERE ' + where) if where else ''}"
+
+
+def _utc_date(col: str = "measured_at") -> str:
+    return f"CAST({col} AT TIME ZONE 'UTC' AS DATE)"
+
+
+def _week_start_sql(d: str) -> str:
+    return f"CAST({d} - dayofweek({d}) * INTERVAL 1 DAY AS DATE)"
+
+
+_BEFORE = _sql_silver(f"measured_at < {_sql_ts(CUT)}")
+
+HIGH_WATER_MARKS_SQL = f"""
+WITH b AS ({_BEFORE})
+SELECT 'detail' AS mart, (SELECT max(measured_at) FROM b) AS cursor_ts, CAST(NULL AS DATE) AS cursor_date
+UNION ALL SELECT 'hourly', (SELECT max(date_trunc('hour', measured_at AT TIME ZONE 'UTC')) AT TIME ZONE 'UTC' FROM b), NULL
+UNION ALL SELECT 'daily', NULL, (SELECT max({_utc_date()}) FROM b)
+UNION ALL SELECT 'weekly', NULL, (SELECT max({_week_start_sql(_utc_date())}) FROM b)"""
+
+AFTER_LAST_READING_SQL = _sql_silver(
+    f"measured_at > coalesce((SELECT max(measured_at) FROM ({_BEFORE})), TIMESTAMPTZ '0001-01-01 00:00:00+00')")
+
+AFTER_LAST_HOUR_SQL = _sql_silver(
+    "date_trunc('hour', measured_at AT TIME ZONE 'UTC') > coalesce((SELECT max(date_trunc('hour', measured_at AT TIME ZONE"
+    f" 'UTC')) FROM ({_BEFORE})), TIMESTAMP '0001-01-01 00:00:00')")
+
+DAY_LOOKBACK_SLICE_SQL = rollups.daily_sql(_sql_silver(
+    f"{_utc_date()} >= coalesce((SELECT max({_utc_date()}) FROM ({_BEFORE})) - INTERVAL 1 DAY, DATE '0001-01-01')"))
+
+
+def _week_lookback_sql(align: bool) -> str:
+    cut = I.week_cutoff(AS_OF, 7, align)
+    return rollups.weekly_sql(_sql_silver(f"{_utc_date()} >= DATE '{cut.isoformat()}'"))
+
+
+WEEK_LOOKBACK_ALIGNED_SQL = _week_lookback_sql(True)
+WEEK_LOOKBACK_UNALIGNED_SQL = _week_lookback_sql(False)
+
+
+def _upsert_sql(make, cut: datetime, key: str) -> str:
+    target = make(_sql_silver(f"measured_at < {_sql_ts(cut)}"))
+    updates = make(_sql_silver(f"measured_at >= {_sql_ts(cut)}"))
+    return f"""
+WITH t AS ({target}), u AS ({updates})
+SELECT * FROM t WHERE ({key}) NOT IN (SELECT ({key}) FROM u)
+UNION ALL SELECT * FROM u"""
+
+
+UPSERT_DAILY_MART_SQL = _upsert_sql(rollups.daily_sql, CUT, "day, station_id, city")
+UPSERT_WEEKLY_MART_SQL = _upsert_sql(rollups.weekly_sql, WEEK_CUT, "week_start, station_id, city")
+
+
+def _partition_counts_sql(where: str = "") -> str:
+    s = _sql_silver(where)
+    return f"""
+WITH s AS ({s})
+SELECT 'detail' AS mart, {_utc_date()} AS partition_date, count(*) AS row_count FROM s GROUP BY 2
+UNION ALL SELECT 'hourly', CAST(hour_start AT TIME ZONE 'UTC' AS DATE), count(*) FROM ({rollups.hourly_sql(s)}) GROUP BY 2
+UNION ALL SELECT 'daily', day, count(*) FROM ({rollups.daily_sql(s)}) GROUP BY 2
+UNION ALL SELECT 'weekly', week_start, count(*) FROM ({rollups.weekly_sql(s)}) GROUP BY 2"""
+
+
+BUILD_GOLD_MARTS_FULL_SQL = _partition_counts_sql()
+BACKFILL_MARTS_BY_DAY_SQL = _partition_counts_sql(
+    f"{_utc_date()} BETWEEN DATE '{BACKFILL_FROM.isoformat()}' AND DATE '{BACKFILL_TO.isoformat()}'")
+# The stand-in state splits bronze by stamp at a UTC midnight and the weekly cutoff is
+# aligned, so one refresh ends where a full build over all rows would.
+REFRESH_GOLD_MARTS_INCREMENTAL_SQL = BUILD_GOLD_MARTS_FULL_SQL

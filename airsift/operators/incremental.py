@@ -69,9 +69,13 @@ def week_lookback(readings: DataFrame, as_of: date, days: int = 7, align: bool =
 
 
 def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keyed merge: all target rows of a key present in ``updates`` are replaced by its update rows."""
-    update_keys = updates.select(*keys).distinct()
-    kept = join_bounded(target, update_keys, list(keys), "left_anti")
+    """Keyed merge: all target rows of a key present in ``updates`` are replaced by its update rows.
+
+    Keys compare NULL-safely, so a NULL key part (say a missing station name) still matches.
+    """
+    update_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
+    cond = [target[k].eqNullSafe(update_keys[f"_u_{k}"]) for k in keys]
+    kept = join_bounded(target, update_keys, cond, "left_anti")
     return kept.unionByName(updates)
 
 

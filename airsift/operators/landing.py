@@ -87,3 +87,27 @@ def late_rows_lost_by_cursor(lines: DataFrame) -> DataFrame:
     out = join_bounded(recs, cursors, "available_at")
     return out.filter(F.col("cursor").isNotNull() & (F.col("measured_at") <= F.col("cursor"))).select(
         "file_path", "line_no", "pos", "station_id", "measured_at", "available_at", "cursor")
+
+
+# Reference SQL (DuckDB) over the tables as views.
+_HOUR_FOLDER_SQL = ("(try_strptime(regexp_extract(file_path, '^[^/]*/[^/]*/([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})/', 1),"
+                    " '%Y/%m/%d/%H') AT TIME ZONE 'UTC')")
+
+SCAN_LATEST_HOUR_SQL = f"""
+WITH l AS (SELECT *, {_HOUR_FOLDER_SQL} AS hf FROM landed_lines)
+SELECT file_path, line_no, line FROM l WHERE hf = (SELECT max(hf) FROM l)"""
+
+RAW_FILES_MISSED_SQL = f"""
+WITH f AS (SELECT file_path, {_HOUR_FOLDER_SQL} AS hour_folder, max(arrived_at) AS arrived_at, count(*) AS lines
+  FROM landed_lines GROUP BY 1, 2)
+SELECT file_path, hour_folder, arrived_at,
+  CAST(floor((epoch_us(arrived_at) - epoch_us(hour_folder + INTERVAL 45 MINUTE)) / 60000000) AS BIGINT) AS delay_minutes,
+  lines FROM f WHERE arrived_at > hour_folder + INTERVAL 45 MINUTE"""
+
+ARRIVAL_LAG_PROFILE_SQL = f"""
+WITH f AS (SELECT file_path, split_part(file_path, '/', 2) AS city, {_HOUR_FOLDER_SQL} AS hf,
+  max(arrived_at) AS arrived_at FROM landed_lines GROUP BY 1, 2, 3)
+SELECT city, CAST(hf AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS files,
+  count_if(arrived_at > hf + INTERVAL 45 MINUTE) AS late_files,
+  CAST(floor(max(epoch_us(arrived_at) - epoch_us(hf)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM f GROUP BY 1, 2"""

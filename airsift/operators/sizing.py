@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def join_bounded(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
+def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
                  limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only if it holds at most ``limit`` rows.
 

@@ -61,6 +61,13 @@ def test_merge_rows_replaces_inserts_keeps(spark):
     assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
 
 
+def test_merge_rows_matches_null_key_parts(spark):
+    target = spark.createDataFrame([("a", None, 1), ("b", "x", 1)], "k string, n string, v int")
+    updates = spark.createDataFrame([("a", None, 2)], "k string, n string, v int")
+    got = sorted(tuple(r) for r in I.merge_rows(target, updates, ["k", "n"]).collect())
+    assert got == [("a", None, 2), ("b", "x", 1)]
+
+
 def _silver(spark, folder, cut=None, before=True):
     b = tables.bronze(spark, folder)
     if cut is not None:
