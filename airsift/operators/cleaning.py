@@ -194,3 +194,47 @@ def rejects_of(outcomes: DataFrame) -> DataFrame:
     raw = F.when(F.col("pos") == -1, F.col("line")).otherwise(F.to_json(F.col("record")))
     return outcomes.filter(~F.col("kept")).select(
         "file_path", "line_no", "pos", "reason", raw.alias("raw_text"))
+
+
+# Reference SQL (DuckDB) over ``landed_lines``: records, station ids and row-policy fates.
+RECORDS_SQL = """
+WITH l AS (SELECT file_path, line_no, line FROM landed_lines WHERE json_valid(line) AND trim(line) <> ''),
+a AS (SELECT file_path, line_no, CASE WHEN json_type(line::JSON) = 'ARRAY' THEN json_extract(line::JSON, '$[*]')
+        ELSE [line::JSON] END AS items FROM l)
+SELECT file_path, line_no, CAST(unnest(range(len(items))) AS INTEGER) AS pos, unnest(items) AS r FROM a"""
+
+_ID_SQL = """CASE json_type(r, '$.objectid')
+    WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(r, '$.objectid') AS BIGINT)
+    WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(r, '$.objectid') AS BIGINT)
+    WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract_string(r, '$.objectid') AS DOUBLE)) AS BIGINT)
+    WHEN 'BOOLEAN' THEN CASE WHEN json_extract_string(r, '$.objectid') = 'true' THEN 1 ELSE 0 END
+    WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(r, '$.objectid'), '\\s*[+-]?[0-9]+\\s*')
+      THEN TRY_CAST(trim(json_extract_string(r, '$.objectid')) AS BIGINT) END
+  END"""
+
+COERCE_STATION_IDS_SQL = f"""
+WITH rec AS ({RECORDS_SQL})
+SELECT file_path, line_no, pos, {_ID_SQL} AS station_id,
+  CASE WHEN json_type(r, '$.objectid') IS NULL THEN 'absent' WHEN ({_ID_SQL}) IS NOT NULL THEN 'ok' ELSE 'error' END
+    AS id_status
+FROM rec WHERE json_type(r) = 'OBJECT'"""
+
+SPLIT_REJECTS_ROW_POLICY_SQL = f"""
+WITH rec AS ({RECORDS_SQL}),
+f AS (SELECT file_path, line_no, pos, CASE WHEN json_type(r) <> 'OBJECT' THEN 'not_an_object'
+    WHEN json_type(r, '$.objectid') IS NOT NULL AND ({_ID_SQL}) IS NULL THEN 'bad_objectid' END AS reason,
+    {_ID_SQL} AS sid FROM rec)
+SELECT file_path, line_no, pos, CASE WHEN reason IS NULL THEN sid END AS station_id, reason IS NULL AS kept, reason
+FROM f
+UNION ALL
+SELECT file_path, line_no, -1, NULL, false, 'unparsable_line' FROM landed_lines
+WHERE NOT json_valid(line) OR trim(line) = ''"""
+
+SPLIT_REJECTS_TRUNCATE_POLICY_SQL = f"""
+WITH r AS ({SPLIT_REJECTS_ROW_POLICY_SQL}),
+fb AS (SELECT file_path, line_no, min(pos) AS first_bad FROM r WHERE reason IS NOT NULL AND pos >= 0 GROUP BY 1, 2)
+SELECT r.file_path, r.line_no, r.pos,
+  CASE WHEN fb.first_bad IS NULL OR r.pos < fb.first_bad THEN r.station_id END AS station_id,
+  (fb.first_bad IS NULL OR r.pos < fb.first_bad) AND r.kept AS kept,
+  CASE WHEN fb.first_bad IS NOT NULL AND r.pos > fb.first_bad THEN 'after_error' ELSE r.reason END AS reason
+FROM r LEFT JOIN fb USING (file_path, line_no)"""

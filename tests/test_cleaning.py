@@ -38,6 +38,18 @@ def test_kept_ids_per_policy(lines, policy, index):
         assert [sid for _, sid in sorted(got.get(i + 1, []))] == case[index], case[0]
 
 
+@pytest.mark.parametrize("text,ok", [
+    ('{"a":1}', True), ('  [1, 2]  ', True), ('"s"', True), ("-1.5e3", True), ("null", True),
+    ('{"a":"}]"}', True), ('{"a":1} xyz', False), ('"fiwareid": "A", "x": 1}', False), ("1 2", False),
+    ('{"a":1}}', False), ('[1] [2]', False), ("", False),
+])
+def test_a_line_is_json_only_if_nothing_follows_its_value(spark, text, ok):
+    from airsift.functions import jsonvalues as J
+
+    df = spark.createDataFrame([(text,)], "t string")
+    assert (df.select(J.parse(F.col("t"))).first()[0] is not None) == ok
+
+
 def test_every_record_kept_or_rejected_once(lines):
     records = C.explode_records(lines).select("file_path", "line_no", "pos")
     outcomes = C.split_rejects(lines, "row").filter("pos >= 0").select("file_path", "line_no", "pos")
