@@ -92,25 +92,28 @@ def record_outcomes(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple = (
         raise ValueError(f"unknown error policy {policy!r}")
     parsed = parsed_lines(lines)
     items = F.expr(_ITEMS)
-    verdicts = F.transform(items, record_error)
-    # 0-based position of the line's first erring record, or NULL when none errs.
-    first_bad = F.array_position(F.transform(verdicts, lambda v: v.isNotNull()), True)
-    first_bad = F.when(first_bad > 0, first_bad - 1)
-
-    good_lines = parsed.filter(F.col("_v").isNotNull()).select(
-        "file_path", "line_no", "line", *carry, first_bad.alias("_first_bad"),
-        F.posexplode(F.arrays_zip(items.alias("record"), verdicts.alias("err"))).alias("pos", "_it"))
-    err = F.col("_it.err")
+    good = parsed.filter(F.col("_v").isNotNull())
     if policy == ROW_POLICY:
-        reason = err
+        # Each record's verdict is its own: explode first, judge each row in generated code.
+        exploded = good.select("file_path", "line_no", "line", *carry,
+                               F.posexplode(items).alias("pos", "record"))
+        reason = record_error(F.col("record"))
     else:
+        # The first erring record of a line is found inside the line's array, before exploding.
+        verdicts = F.transform(items, record_error)
+        first_bad = F.array_position(F.transform(verdicts, lambda v: v.isNotNull()), True)
+        first_bad = F.when(first_bad > 0, first_bad - 1)
+        exploded = good.select("file_path", "line_no", "line", *carry, first_bad.alias("_first_bad"),
+                               F.posexplode(F.arrays_zip(items.alias("record"), verdicts.alias("err")))
+                               .alias("pos", "_it")).select("*", F.col("_it.record").alias("record"))
         fb = F.col("_first_bad")
-        reason = F.when(fb.isNotNull() & (F.col("pos") > fb), F.lit(AFTER_ERROR)).otherwise(err)
-    kept = reason.isNull()
-    sid, _ = station_id_status(F.col("_it.record"))
-    records = good_lines.select(
-        "file_path", "line_no", "pos", F.col("_it.record").alias("record"), "line", *carry,
-        kept.alias("kept"), reason.alias("reason"), F.when(kept, sid).alias("station_id"))
+        reason = F.when(fb.isNotNull() & (F.col("pos") > fb), F.lit(AFTER_ERROR)).otherwise(F.col("_it.err"))
+    judged = exploded.withColumn("reason", reason)
+    kept = F.col("reason").isNull()
+    sid, _ = station_id_status(F.col("record"))
+    records = judged.select(
+        "file_path", "line_no", "pos", "record", "line", *carry,
+        kept.alias("kept"), "reason", F.when(kept, sid).alias("station_id"))
     bad_lines = parsed.filter(F.col("_v").isNull()).select(
         "file_path", "line_no", F.lit(-1).alias("pos"), F.lit(None).cast("variant").alias("record"), "line", *carry,
         F.lit(False).alias("kept"), F.lit(UNPARSABLE_LINE).alias("reason"),
@@ -123,12 +126,19 @@ def split_rejects(lines: DataFrame, policy: str = ROW_POLICY) -> DataFrame:
     return record_outcomes(lines, policy).select("file_path", "line_no", "pos", "station_id", "kept", "reason")
 
 
+# JSON kind each typed bronze field must have (JSON null is always allowed).
+_EXPECTED_KIND = {**{n: "STRING" for n in BRONZE_TEXT_FIELDS}, **{n: "NUMBER" for n in POLLUTANTS},
+                  "fecha_carg": "STRING"}
+# All fields' kinds joined in this order must match: each is its kind, JSON null or absent.
+_KINDS_PATTERN = "^" + r"\|".join(f"(?:{k}|NULL|ABSENT)" for k in _EXPECTED_KIND.values()) + "$"
+
+
 def _field_kinds(record: Column) -> Column:
-    """Map of bronze field name to the JSON kind of its value in ``record`` (absent keys left out)."""
-    pairs = []
-    for name in BRONZE_TEXT_FIELDS + POLLUTANTS + ("fecha_carg",):
-        pairs += [F.lit(name), J.kind(J.field(record, name))]
-    return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
+    """The JSON kinds of the typed bronze fields of ``record``, joined by ``|`` (ABSENT when missing).
+
+    One string column, tested by one pattern, keeps the generated code small.
+    """
+    return F.concat_ws("|", *[F.coalesce(J.kind(J.field(record, n)), F.lit("ABSENT")) for n in _EXPECTED_KIND])
 
 
 def _schema_error(record: Column, kinds: Column) -> Column:
@@ -137,32 +147,36 @@ def _schema_error(record: Column, kinds: Column) -> Column:
     ``kinds`` is the record's ``_field_kinds``.
     """
     unknown = F.size(F.array_except(J.object_keys(record), F.array(*[F.lit(c) for c in BRONZE_COLUMNS]))) > 0
-    allowed = F.create_map(*[x for n in BRONZE_TEXT_FIELDS for x in (F.lit(n), F.lit("STRING"))],
-                           *[x for n in POLLUTANTS for x in (F.lit(n), F.lit("NUMBER"))],
-                           F.lit("fecha_carg"), F.lit("STRING"))
-    wrong = F.exists(F.map_entries(kinds), lambda e: (e["value"] != "NULL") & (e["value"] != allowed[e["key"]]))
-    t = J.field(record, "fecha_carg")
-    bad_time = (kinds["fecha_carg"] == "STRING") & J.iso_instant(J.text_value(t)).isNull()
+    time_text = F.try_variant_get(J.field(record, "fecha_carg"), "$", "string")
+    bad_time = time_text.isNotNull() & J.iso_instant(time_text).isNull()
     return (
         F.when(J.field(record, "objectid").isNull(), F.lit(MISSING_OBJECTID))
         .when(unknown, F.lit(UNKNOWN_FIELD))
-        .when(wrong | F.coalesce(bad_time, F.lit(False)), F.lit(BAD_VALUE))
+        .when(~kinds.rlike(_KINDS_PATTERN) | bad_time, F.lit(BAD_VALUE))
     )
 
 
-def typed_bronze_columns(record: Column) -> list[Column]:
-    """The 18 bronze columns typed out of a conforming record."""
+def typed_bronze_columns(record: Column, validated: bool = False) -> list[Column]:
+    """The 18 bronze columns typed out of a conforming record.
+
+    With ``validated`` the record is known to conform (every field of the right kind or
+    null), so values are read without checking their kinds again.
+    """
     out = []
     for name in BRONZE_COLUMNS:
         v = J.field(record, name)
         if name == "objectid":
             c = J.coerce_integer(v)
+        elif name in GEOMETRY_FIELDS:
+            c = J.json_text(v)
+        elif validated:
+            c = F.try_variant_get(v, "$", "double" if name in POLLUTANTS else "string")
+            if name == "fecha_carg":
+                c = J.iso_instant(c)
         elif name == "fecha_carg":
             c = J.iso_instant(J.text_value(v))
         elif name in POLLUTANTS:
             c = J.number_value(v)
-        elif name in GEOMETRY_FIELDS:
-            c = J.json_text(v)
         else:
             c = J.text_value(v)
         out.append(c.alias(name))
@@ -174,7 +188,7 @@ def conform_outcomes(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple =
     outcomes = record_outcomes(lines, policy, carry).withColumn("_kinds", _field_kinds(F.col("record")))
     schema_err = F.when(F.col("kept"), _schema_error(F.col("record"), F.col("_kinds")))
     return outcomes.withColumn("reason", F.coalesce(F.col("reason"), schema_err)) \
-        .withColumn("kept", F.col("reason").isNull()).drop("_kinds")
+        .withColumn("kept", F.col("reason").isNull())
 
 
 def conform_bronze(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple = ()) -> tuple[DataFrame, DataFrame]:
@@ -184,9 +198,13 @@ def conform_bronze(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple = ()
     carry file_path, line_no, pos, reason and raw_text: the line for a line-level
     reject, else the record's JSON text.
     """
-    outcomes = conform_outcomes(lines, policy, carry)
+    return split_conformed(conform_outcomes(lines, policy, carry), carry)
+
+
+def split_conformed(outcomes: DataFrame, carry: tuple = ()) -> tuple[DataFrame, DataFrame]:
+    """(typed bronze rows, rejects) of ``conform_outcomes`` output."""
     good = outcomes.filter(F.col("kept")).select(
-        *typed_bronze_columns(F.col("record")), "file_path", "line_no", "pos", *carry)
+        *typed_bronze_columns(F.col("record"), validated=True), "file_path", "line_no", "pos", *carry)
     return good, rejects_of(outcomes)
 
 

@@ -42,6 +42,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    The rows are cached while the checkpoint is written, so the plan runs once (an eager
+    checkpoint of an uncached plan computes it twice). The result survives the loss of
+    executors, unlike a cache or a local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the checkpoint root for one run of a job."""
     path = f"{checkpoint_root(spark)}/airsift-runs/{name}-{uuid.uuid4().hex[:12]}"
