@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airsift.functions import bands, calendar
-from airsift.functions.rounding import rounded_max, rounded_mean, rounded_mean_sql, rounded_min, round2_sql
+from airsift.functions.rounding import round2, rounded_max, rounded_mean, rounded_mean_sql, rounded_min, round2_sql
 from airsift.operators.readings import NORMALIZE_READINGS_SQL
 from airsift.schemas import DAILY_COLUMNS, HOURLY_COLUMNS, POLLUTANTS, WEEKLY_COLUMNS
 
@@ -97,6 +97,64 @@ def exact_mean(x):
     return F.sum(d) / F.count(d)
 
 
+# Rollups from exact hourly partials.
+#
+# A full build needs hourly, daily and weekly rows from the same readings. Rather than
+# scan silver three times, one aggregation keeps per (hour, city, station, name) the
+# exact decimal sum, count, maximum and minimum of each pollutant; the three tables are
+# then finished from those partials (sums of sums), which gives the same values as
+# aggregating readings directly, over a table the size of the hourly one.
+
+def hourly_partials(readings: DataFrame) -> DataFrame:
+    """Exact per-hour partial aggregates of every pollutant, per station and name."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for p in POLLUTANTS:
+        d = F.col(p).try_cast("decimal(18,6)")
+        aggs += [F.sum(d).alias(f"s_{p}"), F.count(d).alias(f"n_{p}"),
+                 F.max(p).alias(f"mx_{p}"), F.min(p).alias(f"mn_{p}")]
+    keyed = readings.select(calendar.hour_start(F.col("measured_at")).alias("hour_start"),
+                            "city", "station_id", "station_name", *POLLUTANTS)
+    return keyed.groupBy("hour_start", "city", "station_id", "station_name").agg(*aggs)
+
+
+def _mean_of_partials(p: str):
+    return F.round(F.sum(f"s_{p}") / F.sum(f"n_{p}"), 2).cast("double")
+
+
+def hourly_from_partials(partials: DataFrame) -> DataFrame:
+    out = partials.select(
+        "hour_start", "city", "station_id", "station_name",
+        *[F.round(F.col(f"s_{p}") / F.col(f"n_{p}"), 2).cast("double").alias(f"avg_{p}") for p in POLLUTANTS],
+        F.col("rows").alias("reading_count"))
+    return out.select(*HOURLY_COLUMNS)
+
+
+def daily_from_partials(partials: DataFrame) -> DataFrame:
+    keyed = partials.withColumn("day", F.to_date("hour_start"))
+    out = keyed.groupBy("day", "city", "station_id", "station_name").agg(
+        _mean_of_partials("no2").alias("avg_no2"), _mean_of_partials("pm10").alias("avg_pm10"),
+        _mean_of_partials("pm25").alias("avg_pm25"),
+        round2(F.max("mx_no2")).alias("max_no2"), round2(F.max("mx_pm10")).alias("max_pm10"),
+        F.sum("rows").cast("bigint").alias("reading_count"))
+    return out.select(*DAILY_COLUMNS)
+
+
+def weekly_from_partials(partials: DataFrame) -> DataFrame:
+    d = F.to_date("hour_start")
+    keyed = partials.select(
+        "*", calendar.week_start(d).alias("week_start"), calendar.week_end(d).alias("week_end"),
+        calendar.week_number(d).alias("week_number"), calendar.year_of(d).alias("year"), F.dayofweek(d).alias("_dow"))
+    out = keyed.groupBy("week_start", "week_end", "week_number", "year", "station_id", "station_name", "city").agg(
+        *[_mean_of_partials(p).alias(f"avg_{p}") for p in POLLUTANTS],
+        round2(F.max("mx_pm25")).alias("max_pm25"), round2(F.max("mx_pm10")).alias("max_pm10"),
+        round2(F.max("mx_no2")).alias("max_no2"), round2(F.min("mn_pm25")).alias("min_pm25"),
+        round2(F.min("mn_pm10")).alias("min_pm10"), round2(F.min("mn_no2")).alias("min_no2"),
+        F.sum("rows").cast("bigint").alias("reading_count"),
+        days_with_data("_dow").alias("days_with_data"),
+        bands.week_band(F.sum("s_pm25") / F.sum("n_pm25")).alias("week_band"))
+    return out.select(*WEEKLY_COLUMNS)
+
+
 def _means_sql(pollutants) -> str:
     return ",\n  ".join(f"{rounded_mean_sql(p)} AS avg_{p}" for p in pollutants)
 

@@ -27,10 +27,29 @@ COMPUTE = {
 }
 
 
+FROM_PARTIALS = {
+    "hourly": rollups.hourly_from_partials,
+    "daily": rollups.daily_from_partials,
+    "weekly": rollups.weekly_from_partials,
+}
+
+
+def compute_marts(readings: DataFrame, names: Sequence[str] = tuple(M.MARTS)) -> dict[str, DataFrame]:
+    """The marts' rows from ``readings``; the rollups share one materialized hourly aggregation."""
+    out = {}
+    rolled = [n for n in names if n in FROM_PARTIALS]
+    if len(rolled) > 1:
+        partials = session.materialize(rollups.hourly_partials(readings))
+        out.update({n: FROM_PARTIALS[n](partials) for n in rolled})
+    for n in names:
+        out.setdefault(n, COMPUTE[n](readings))
+    return out
+
+
 def build_marts(readings: DataFrame, gold_root: str, names: Sequence[str] = tuple(M.MARTS)) -> None:
     """Build each mart from all ``readings`` (silver), replacing earlier content."""
-    for name in names:
-        M.write_mart(COMPUTE[name](readings), gold_root, M.MARTS[name], "overwrite_all")
+    for name, rows in compute_marts(readings, names).items():
+        M.write_mart(rows, gold_root, M.MARTS[name], "overwrite_all")
 
 
 def refresh_slices(spark: SparkSession, readings: DataFrame, gold_root: str, as_of: date,
@@ -86,6 +105,7 @@ def rebuild_partitions(readings: DataFrame, gold_root: str, dates: Sequence[date
         spec = M.MARTS[name]
         part = readings_for_dates(readings, dates, spec)
         M.write_mart(COMPUTE[name](part), gold_root, spec, "overwrite_partitions")
+    return None
 
 
 def _progress_path(gold_root: str) -> str:

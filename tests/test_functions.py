@@ -96,3 +96,17 @@ def test_daily_count_sums_to_silver_rows(spark, sf0001):
     silver = gold.normalize_readings(spark, sf0001)
     for rollup in (rollups.hourly_rollup, rollups.daily_rollup, rollups.weekly_rollup):
         assert rollup(silver).agg(F.sum("reading_count")).first()[0] == silver.count()
+
+
+def test_rollups_from_hourly_partials_equal_direct_rollups(spark, data_root):
+    import os
+
+    from airsift.jobs import gold
+    from conftest import rows_of
+
+    for folder in ("sf0.001", "odd"):
+        silver = gold.normalize_readings(spark, os.path.join(data_root, folder))
+        partials = rollups.hourly_partials(silver)
+        assert rows_of(rollups.hourly_from_partials(partials)) == rows_of(rollups.hourly_rollup(silver))
+        assert rows_of(rollups.daily_from_partials(partials)) == rows_of(rollups.daily_rollup(silver))
+        assert rows_of(rollups.weekly_from_partials(partials)) == rows_of(rollups.weekly_rollup(silver))
