@@ -256,3 +256,29 @@ SELECT r.file_path, r.line_no, r.pos,
   (fb.first_bad IS NULL OR r.pos < fb.first_bad) AND r.kept AS kept,
   CASE WHEN fb.first_bad IS NOT NULL AND r.pos > fb.first_bad THEN 'after_error' ELSE r.reason END AS reason
 FROM r LEFT JOIN fb USING (file_path, line_no)"""
+
+_TEXT_KINDS = "('VARCHAR', 'NULL')"
+_NUMBER_KINDS_SQL = "('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')"
+_ISO_SQL = ("'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?"
+            "(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?'")
+_TIME_TEXT = "json_extract_string(r, '$.fecha_carg')"
+_BAD_TIME_SQL = (f"(json_type(r, '$.fecha_carg') = 'VARCHAR' AND (NOT regexp_full_match({_TIME_TEXT}, {_ISO_SQL})"
+                 f" OR TRY_CAST(replace({_TIME_TEXT}, ',', '.') AS TIMESTAMPTZ) IS NULL))")
+_WRONG_KIND_SQL = " OR ".join(
+    [f"coalesce(json_type(r, '$.{n}') NOT IN {_TEXT_KINDS}, false)" for n in BRONZE_TEXT_FIELDS + ("fecha_carg",)]
+    + [f"coalesce(json_type(r, '$.{n}') NOT IN {_NUMBER_KINDS_SQL}, false)" for n in POLLUTANTS])
+_KNOWN_KEYS_SQL = "[" + ", ".join(f"'{c}'" for c in BRONZE_COLUMNS) + "]"
+
+# Every item with its first reason (NULL when it becomes a bronze row), plus the record.
+CONFORM_OUTCOMES_SQL = f"""
+WITH rec AS ({RECORDS_SQL}),
+f AS (SELECT file_path, line_no, pos, r, CASE WHEN json_type(r) <> 'OBJECT' THEN 'not_an_object'
+    WHEN json_type(r, '$.objectid') IS NOT NULL AND ({_ID_SQL}) IS NULL THEN 'bad_objectid'
+    WHEN json_type(r, '$.objectid') IS NULL THEN 'missing_objectid'
+    WHEN len(list_filter(json_keys(r), lambda k: NOT list_contains({_KNOWN_KEYS_SQL}, k))) > 0 THEN 'unknown_field'
+    WHEN {_WRONG_KIND_SQL} OR {_BAD_TIME_SQL} THEN 'bad_value' END AS reason,
+    {_ID_SQL} AS station_id FROM rec)
+SELECT file_path, line_no, pos, r, reason, station_id FROM f
+UNION ALL
+SELECT file_path, line_no, -1, NULL, 'unparsable_line', NULL FROM landed_lines
+WHERE NOT json_valid(line) OR trim(line) = ''"""

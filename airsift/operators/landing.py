@@ -111,3 +111,21 @@ SELECT city, CAST(hf AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS files,
   count_if(arrived_at > hf + INTERVAL 45 MINUTE) AS late_files,
   CAST(floor(max(epoch_us(arrived_at) - epoch_us(hf)) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM f GROUP BY 1, 2"""
+
+REJECT_REASON_SUMMARY_SQL = f"""
+WITH o AS ({cleaning.CONFORM_OUTCOMES_SQL})
+SELECT {_HOUR_FOLDER_SQL} AS hour_folder, reason, count(*) AS items, count(DISTINCT file_path) AS files
+FROM o WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+LATE_ROWS_LOST_BY_CURSOR_SQL = f"""
+WITH o AS ({cleaning.CONFORM_OUTCOMES_SQL}),
+g AS (SELECT o.file_path, o.line_no, o.pos, o.station_id,
+    TRY_CAST(replace(json_extract_string(o.r, '$.fecha_carg'), ',', '.') AS TIMESTAMPTZ) AS measured_at,
+    date_trunc('hour', l.arrived_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' + INTERVAL 1 HOUR AS available_at
+  FROM o JOIN landed_lines l USING (file_path, line_no) WHERE o.reason IS NULL),
+t AS (SELECT * FROM g WHERE measured_at IS NOT NULL),
+h AS (SELECT available_at, max(measured_at) AS m FROM t GROUP BY 1),
+c AS (SELECT available_at, max(m) OVER (ORDER BY available_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  AS cursor FROM h)
+SELECT file_path, line_no, pos, station_id, measured_at, available_at, cursor
+FROM t JOIN c USING (available_at) WHERE cursor IS NOT NULL AND measured_at <= cursor"""

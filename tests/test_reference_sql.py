@@ -5,8 +5,8 @@ import os
 import duckdb
 import pytest
 
-from airsift.jobs import gold, reports
-from airsift.operators import profiling, quality, readings, rollups
+from airsift.jobs import gold, marts, raw, reports
+from airsift.operators import cleaning, envelopes, landing, profiling, quality, readings, rollups
 from airsift.streaming import rollups as stream_rollups
 from conftest import duck_rows, rows_of
 
@@ -35,6 +35,27 @@ CASES = [
     (reports.monthly_band_mix, profiling.MONTHLY_BAND_MIX_SQL),
     (reports.status_band_crosstab, profiling.STATUS_BAND_CROSSTAB_SQL),
     (reports.new_year_week_splits, rollups.NEW_YEAR_WEEK_SPLITS_SQL),
+    (raw.arrival_partition_paths, envelopes.ARRIVAL_PARTITION_PATHS_SQL),
+    (raw.response_retry_duplicates, envelopes.RESPONSE_RETRY_DUPLICATES_SQL),
+    (raw.city_poll_summary, envelopes.CITY_POLL_SUMMARY_SQL),
+    (raw.snapshot_staleness, envelopes.SNAPSHOT_STALENESS_SQL),
+    (raw.scan_raw_hour, landing.SCAN_LATEST_HOUR_SQL),
+    (raw.raw_files_missed_by_hourly_load, landing.RAW_FILES_MISSED_SQL),
+    (raw.arrival_lag_profile, landing.ARRIVAL_LAG_PROFILE_SQL),
+    (raw.coerce_station_ids, cleaning.COERCE_STATION_IDS_SQL),
+    (raw.split_rejects_row_policy, cleaning.SPLIT_REJECTS_ROW_POLICY_SQL),
+    (raw.split_rejects_truncate_policy, cleaning.SPLIT_REJECTS_TRUNCATE_POLICY_SQL),
+    (raw.reject_reason_summary, landing.REJECT_REASON_SUMMARY_SQL),
+    (raw.late_rows_lost_by_cursor, landing.LATE_ROWS_LOST_BY_CURSOR_SQL),
+    (marts.high_water_marks, marts.HIGH_WATER_MARKS_SQL),
+    (marts.after_last_reading, marts.AFTER_LAST_READING_SQL),
+    (marts.after_last_hour, marts.AFTER_LAST_HOUR_SQL),
+    (marts.day_lookback_slice, marts.DAY_LOOKBACK_SLICE_SQL),
+    (marts.week_lookback_aligned, marts.WEEK_LOOKBACK_ALIGNED_SQL),
+    (marts.week_lookback_unaligned, marts.WEEK_LOOKBACK_UNALIGNED_SQL),
+    (marts.upsert_daily_mart, marts.UPSERT_DAILY_MART_SQL),
+    (marts.upsert_weekly_mart, marts.UPSERT_WEEKLY_MART_SQL),
+    (marts.build_gold_marts_full, marts.BUILD_GOLD_MARTS_FULL_SQL),
 ]
 
 
