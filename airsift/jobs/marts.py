@@ -52,23 +52,27 @@ def build_gold_marts_full(spark: SparkSession, data_dir: str, city: str = R.DEFA
 
 def high_water_marks(spark: SparkSession, data_dir: str, cut: datetime = CUT,
                      city: str = R.DEFAULT_CITY) -> DataFrame:
-    """Cursor of each mart as built from the bronze rows stamped before ``cut``."""
+    """Cursor of each mart as built from the bronze rows stamped before ``cut``.
+
+    Every mart's time key is a non-decreasing function of the reading time (its hour,
+    date or Sunday week start), so all four cursors follow from one maximum over silver.
+    """
+    from airsift.functions import calendar
+
     s = R.normalize_readings(_stamped_before(_bronze(spark, data_dir), cut), city)
+    latest = s.agg(F.max("measured_at").alias("m"))
+    m = F.col("m")
     none_ts, none_d = F.lit(None).cast("timestamp"), F.lit(None).cast("date")
-    parts = [
-        R.reading_detail(s).agg(F.lit("detail").alias("mart"), F.max("measured_at").alias("cursor_ts"),
-                                none_d.alias("cursor_date")),
-        rollups.hourly_rollup(s).agg(F.lit("hourly").alias("mart"), F.max("hour_start").alias("cursor_ts"),
-                                     none_d.alias("cursor_date")),
-        rollups.daily_rollup(s).agg(F.lit("daily").alias("mart"), none_ts.alias("cursor_ts"),
-                                    F.max("day").alias("cursor_date")),
-        rollups.weekly_rollup(s).agg(F.lit("weekly").alias("mart"), none_ts.alias("cursor_ts"),
-                                     F.max("week_start").alias("cursor_date")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def row(mart, ts, d):
+        return F.struct(F.lit(mart).alias("mart"), ts.alias("cursor_ts"), d.alias("cursor_date"))
+
+    rows = F.array(
+        row("detail", m, none_d),
+        row("hourly", calendar.hour_start(m), none_d),
+        row("daily", none_ts, calendar.reading_date(m)),
+        row("weekly", none_ts, calendar.week_start(calendar.reading_date(m))),
+    )
+    return latest.select(F.inline(rows))
 
 
 def _silver_and_target(spark, data_dir, cut, city):

@@ -17,6 +17,7 @@ from airsift import session
 from airsift.operators import incremental as I
 from airsift.operators import readings as R
 from airsift.operators import rollups
+from airsift.operators.sizing import join_bounded
 from airsift.sources import marts as M
 
 COMPUTE = {
@@ -168,7 +169,9 @@ def replayed_weekly(readings: DataFrame, start: datetime, end: datetime, days: i
     keyed = readings.withColumn("_week", I.week_start_of(t)).withColumn("_h", writer) \
         .filter(F.col("_h").isNotNull())
     last = keyed.groupBy("_week", "station_id", "city").agg(F.max("_h").alias("_last"))
-    joined = keyed.join(last, ["_week", "station_id", "city"])
+    # One row per week and station: broadcast when measured small, so a hot station's
+    # readings are not all sent to one join partition.
+    joined = join_bounded(keyed, last, ["_week", "station_id", "city"])
     hk = F.col("_last")
     first_build = (hk == start_l) & (t < start_l)
     later = (hk > start_l) & (t < hk) & (d >= F.date_sub(F.to_date(hk), days))

@@ -39,7 +39,12 @@ def _upsert_sink(gold_root: str, spec: M.MartSpec):
     return sink
 
 
+# State kept in RocksDB on local disk (checkpointed to the shared folder), not on the heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(df: DataFrame, gold_root: str, spec: M.MartSpec, checkpoint: str, available_now: bool):
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     w = (df.writeStream.outputMode("update").foreachBatch(_upsert_sink(gold_root, spec))
          .option("checkpointLocation", checkpoint))
     return (w.trigger(availableNow=True) if available_now else w).start()
