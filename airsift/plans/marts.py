@@ -35,22 +35,32 @@ FROM_PARTIALS = {
 }
 
 
-def compute_marts(readings: DataFrame, names: Sequence[str] = tuple(M.MARTS)) -> dict[str, DataFrame]:
-    """The marts' rows from ``readings``; the rollups share one materialized hourly aggregation."""
-    out = {}
+def compute_marts(readings: DataFrame, names: Sequence[str] = tuple(M.MARTS)):
+    """The marts' rows from ``readings``, and the cached frames to release after use.
+
+    The rollups share one cached exact hourly aggregation (recomputed from its lineage if
+    an executor holding part of it is lost).
+    """
+    out, cached = {}, []
     rolled = [n for n in names if n in FROM_PARTIALS]
     if len(rolled) > 1:
-        partials = session.materialize(rollups.hourly_partials(readings))
+        partials = rollups.hourly_partials(readings).persist()
+        cached.append(partials)
         out.update({n: FROM_PARTIALS[n](partials) for n in rolled})
     for n in names:
         out.setdefault(n, COMPUTE[n](readings))
-    return out
+    return out, cached
 
 
 def build_marts(readings: DataFrame, gold_root: str, names: Sequence[str] = tuple(M.MARTS)) -> None:
     """Build each mart from all ``readings`` (silver), replacing earlier content."""
-    for name, rows in compute_marts(readings, names).items():
-        M.write_mart(rows, gold_root, M.MARTS[name], "overwrite_all")
+    marts, cached = compute_marts(readings, names)
+    try:
+        for name, rows in marts.items():
+            M.write_mart(rows, gold_root, M.MARTS[name], "overwrite_all")
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def refresh_slices(spark: SparkSession, readings: DataFrame, gold_root: str, as_of: date,
