@@ -160,7 +160,7 @@ def backfill_marts_by_day(spark: SparkSession, data_dir: str, start: date = BACK
 
 def replay_hourly_refreshes(spark: SparkSession, data_dir: str, start: datetime = REPLAY_START,
                             end: datetime = REPLAY_END, city: str = R.DEFAULT_CITY) -> DataFrame:
-    """Weekly table left by the original hourly schedule with its unaligned weekly lookback."""
+    """Weekly table left by an hourly refresh schedule with the unaligned weekly lookback."""
     silver = R.normalize_readings(_bronze(spark, data_dir), city)
     return P.replayed_weekly(silver, start, end)
 

@@ -84,9 +84,9 @@ def record_outcomes(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple = (
 
     Columns: file_path, line_no, pos, record (VARIANT, NULL for a bad line), line,
     kept, reason, station_id. Under the row policy only the erring items are rejected.
-    Under the truncate policy, as the original loader did, the first erring record of a
-    line is rejected with its reason and every later record of the line is lost with
-    reason ``after_error``. Line columns named in ``carry`` are passed through.
+    Under the truncate policy (a loader that stops at a line's first error), the first
+    erring record of a line is rejected with its reason and every later record of the
+    line is lost with reason ``after_error``. Line columns named in ``carry`` pass through.
     """
     if policy not in (ROW_POLICY, TRUNCATE_POLICY):
         raise ValueError(f"unknown error policy {policy!r}")
@@ -94,7 +94,7 @@ def record_outcomes(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple = (
     items = F.expr(_ITEMS)
     good = parsed.filter(F.col("_v").isNotNull())
     if policy == ROW_POLICY:
-        # Each record's verdict is its own: explode first, judge each row in generated code.
+        # Each record's verdict is its own: explode first, then test each row in generated code.
         exploded = good.select("file_path", "line_no", "line", *carry,
                                F.posexplode(items).alias("pos", "record"))
         reason = record_error(F.col("record"))
