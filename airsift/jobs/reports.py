@@ -127,3 +127,17 @@ def new_year_week_splits(spark: SparkSession, data_dir: str, city: str = R.DEFAU
         F.count_distinct("year").alias("years"),
         F.count_distinct("station_name").alias("names"))
     return out.filter(F.col("weekly_rows") > 1)
+
+
+def station_daily_exceedances(spark: SparkSession, data_dir: str, city: str = R.DEFAULT_CITY) -> DataFrame:
+    """Station days whose daily mean PM2.5 or NO2 is above its 24-hour guideline level."""
+    from airsift.operators import exceedances
+
+    return exceedances.daily_exceedances(rollups.daily_rollup(_silver(spark, data_dir, city)))
+
+
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of hours without readings between each station's readings (sensor outages)."""
+    from airsift.operators import exceedances
+
+    return exceedances.reading_gaps(_silver(spark, data_dir))

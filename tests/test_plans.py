@@ -62,3 +62,10 @@ def test_mart_partition_reads_prune(spark, sf0001, tmp_path):
 
     df = M.read_mart(spark, root, spec, with_partition=True).filter(F.col("day") == F.lit(date(2026, 1, 1)))
     assert "PartitionFilters: [isnotnull(day" in _plan(df)
+
+
+def test_command_line_lists_every_job():
+    from airsift.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert {"daily_rollup", "build_gold_marts_full", "conform_bronze_records", "reading_gaps"} <= set(jobs)

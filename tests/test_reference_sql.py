@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from airsift.jobs import gold, marts, raw, reports
-from airsift.operators import cleaning, envelopes, landing, profiling, quality, readings, rollups
+from airsift.operators import cleaning, envelopes, exceedances, landing, profiling, quality, readings, rollups
 from airsift.streaming import rollups as stream_rollups
 from conftest import duck_rows, rows_of
 
@@ -56,6 +56,8 @@ CASES = [
     (marts.upsert_daily_mart, marts.UPSERT_DAILY_MART_SQL),
     (marts.upsert_weekly_mart, marts.UPSERT_WEEKLY_MART_SQL),
     (marts.build_gold_marts_full, marts.BUILD_GOLD_MARTS_FULL_SQL),
+    (reports.station_daily_exceedances, exceedances.DAILY_EXCEEDANCES_SQL),
+    (reports.reading_gaps, exceedances.READING_GAPS_SQL),
 ]
 
 
