@@ -93,3 +93,10 @@ SELECT measured_at, date_trunc('hour', t) AT TIME ZONE 'UTC' AS hour_start, CAST
   {bands.band_sql('pm25', bands.PM25_BANDS, bands.PM25_TOP)} AS pm25_band,
   {bands.band_sql('no2', bands.NO2_BANDS, bands.NO2_TOP)} AS no2_band
 FROM u"""
+
+
+def publish_silver_view(bronze: DataFrame, city: str | None = DEFAULT_CITY, name: str = "readings") -> DataFrame:
+    """Register silver as a temporary view (unmaterialized: every query inlines it)."""
+    silver = normalize_readings(bronze, city)
+    silver.createOrReplaceTempView(name)
+    return silver
