@@ -56,8 +56,9 @@ def build_marts(readings: DataFrame, gold_root: str, names: Sequence[str] = tupl
     """Build each mart from all ``readings`` (silver), replacing earlier content."""
     marts, cached = compute_marts(readings, names)
     try:
-        for name, rows in marts.items():
-            M.write_mart(rows, gold_root, M.MARTS[name], "overwrite_all")
+        session.run_concurrently(
+            [lambda n=name, r=rows: M.write_mart(r, gold_root, M.MARTS[n], "overwrite_all")
+             for name, rows in marts.items()])
     finally:
         for df in cached:
             df.unpersist()
@@ -87,7 +88,10 @@ def refresh_marts(readings: DataFrame, gold_root: str, as_of: date, align_weeks:
     spark = readings.sparkSession
     session.prepare(spark)
     slices = refresh_slices(spark, readings, gold_root, as_of, align_weeks, **lookbacks)
-    return {name: M.upsert_mart(COMPUTE[name](slices[name]), gold_root, M.MARTS[name]) for name in names}
+    names = list(names)
+    done = session.run_concurrently(
+        [lambda n=name: M.upsert_mart(COMPUTE[n](slices[n]), gold_root, M.MARTS[n]) for name in names])
+    return dict(zip(names, done))
 
 
 def readings_for_dates(readings: DataFrame, dates: Sequence[date], spec: M.MartSpec) -> DataFrame:
@@ -112,11 +116,9 @@ def rebuild_partitions(readings: DataFrame, gold_root: str, dates: Sequence[date
 
     Cursors play no part; other partitions keep their files.
     """
-    for name in names:
-        spec = M.MARTS[name]
-        part = readings_for_dates(readings, dates, spec)
-        M.write_mart(COMPUTE[name](part), gold_root, spec, "overwrite_partitions")
-    return None
+    session.run_concurrently(
+        [lambda n=name: M.write_mart(COMPUTE[n](readings_for_dates(readings, dates, M.MARTS[n])), gold_root,
+                                     M.MARTS[n], "overwrite_partitions") for name in names])
 
 
 def _progress_path(gold_root: str) -> str:

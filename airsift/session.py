@@ -13,8 +13,6 @@ UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet timestamps with min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Upserts rewrite only the partitions they touch.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -57,6 +55,21 @@ def materialize(df):
         df.unpersist()
 
 
+def run_concurrently(tasks, workers: int = 4) -> list:
+    """Run independent driver-side tasks (each submitting Spark jobs) on a few threads.
+
+    Jobs from several threads share the cluster, so small jobs (one mart's slice, one
+    partition rewrite) overlap instead of leaving executors idle between them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the checkpoint root for one run of a job."""
     path = f"{checkpoint_root(spark)}/airsift-runs/{name}-{uuid.uuid4().hex[:12]}"
