@@ -28,34 +28,30 @@ _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR_TEXT = (r'^\s*(?:' + _STRING_LITERAL + r'|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)\s*$')
 
 
-def single_value(text: Column) -> Column:
+def _bracket_count(text: Column) -> Column:
+    """Brackets and braces of JSON text outside its string literals."""
+    skeleton = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
+    return F.length(skeleton)
+
+
+def single_value(text: Column, parsed: Column | None = None) -> Column:
     """Whether ``text`` holds nothing after its first JSON value but white space.
 
     Spark's JSON parser stops after the first complete value, so ``"a": 1}`` would parse
-    as the string ``"a"``. A scalar text must be exactly one token; a container text must
-    open at its start, close at its end, and its brackets (outside string literals) must
-    return to depth zero only at the last one.
+    as the string ``"a"``. A scalar text must be exactly one token. A container text must
+    open at its start and close at its end, and hold exactly as many brackets (outside
+    string literals) as the value it parsed to, so nothing bracketed follows that value.
     """
-    skeleton = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
-    chars = F.split(skeleton, "")
-    init = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("started"), F.lit(False).alias("bad"))
-
-    def step(acc, c):
-        opening = (c == "{") | (c == "[")
-        return F.struct(
-            (acc["depth"] + F.when(opening, 1).otherwise(-1)).alias("depth"),
-            F.lit(True).alias("started"),
-            (acc["bad"] | (acc["started"] & (acc["depth"] <= 0))).alias("bad"),
-        )
-
-    walk = F.aggregate(F.filter(chars, lambda c: c != ""), init, step)
-    container = (text.rlike(r"^\s*[\[{]") & text.rlike(r"[\]}]\s*$") & ~walk["bad"] & (walk["depth"] == 0))
-    return text.rlike(_SCALAR_TEXT) | container
+    parsed = F.try_parse_json(text) if parsed is None else parsed
+    container = (text.rlike(r"^\s*[\[{]") & text.rlike(r"[\]}]\s*$")
+                 & (_bracket_count(text) == _bracket_count(F.to_json(parsed))))
+    return text.rlike(_SCALAR_TEXT) | (parsed.isNotNull() & container)
 
 
 def parse(text: Column) -> Column:
     """Parse JSON text into a VARIANT; NULL for text that is not exactly one JSON value."""
-    return F.when(single_value(text), F.try_parse_json(text))
+    parsed = F.try_parse_json(text)
+    return F.when(single_value(text, parsed), parsed)
 
 
 def field(v: Column, key: str) -> Column:

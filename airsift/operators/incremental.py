@@ -75,7 +75,7 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     """
     update_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
     cond = [target[k].eqNullSafe(update_keys[f"_u_{k}"]) for k in keys]
-    kept = join_bounded(target, update_keys, cond, "left_anti")
+    kept = join_bounded(target, update_keys, cond, "left_anti", materialize=False)
     return kept.unionByName(updates)
 
 

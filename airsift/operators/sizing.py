@@ -10,12 +10,19 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 limit: int = BROADCAST_ROW_LIMIT, materialize: bool = True) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only if it holds at most ``limit`` rows.
 
-    The row count is measured (one small job) rather than assumed; beyond the limit the
-    planner's shuffle join is used, and adaptive execution splits skewed partitions.
+    The row count is measured rather than assumed; beyond the limit the planner's shuffle
+    join is used, and adaptive execution splits skewed partitions. The small side is
+    written to the checkpoint folder first, so measuring it does not make the join
+    compute it (and everything under it) a second time; pass ``materialize=False`` when
+    the small side is already cheap to recompute (say, derived from cached rows).
     """
+    from airsift import session
+
+    if materialize:
+        small = session.materialize(small)
     if small.limit(limit + 1).count() <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)
