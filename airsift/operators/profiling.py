@@ -171,10 +171,11 @@ def reading_range_outliers(readings: DataFrame, ranges: Sequence = READING_RANGE
     return bad.groupBy("station_id", "measured_at", "pollutant", "value").agg(_count("rows"))
 
 
-def approx_pm25_percentiles_weekly(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_pm25_percentiles_weekly(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 95th percentile of PM2.5 per station and Sunday week.
 
-    ``percentile_approx`` keeps a bounded sketch per group (rank error 1/accuracy), so
+    ``percentile_approx`` keeps a bounded sketch per group (rank error 1/accuracy, a
+    tenth of the 1% allowed), so
     memory does not grow with a hot station's row count.
     """
     keyed = readings.filter(F.col("pm25").isNotNull()).select(
