@@ -32,11 +32,12 @@ def dedup_bronze(bronze: DataFrame) -> DataFrame:
 def duplicate_reading_report(bronze: DataFrame) -> DataFrame:
     """Readings (station, time) held by several rows: copies, value versions, exact copies.
 
-    One shuffle on (objectid, fecha_carg); the three groupings below all keep that
-    clustering, so Spark plans no further exchange.
+    Three chained groupings, each combined map-side first: identical copies collapse
+    before the first shuffle, so a reading loaded a huge number of times costs one row per
+    map task, not one task holding all its copies.
     """
     versioned = ("no2", "pm10", "pm25", "so2", "o3", "co", "calidad_am")
-    rows = bronze.filter(F.col("fecha_carg").isNotNull()).repartition("objectid", "fecha_carg")
+    rows = bronze.filter(F.col("fecha_carg").isNotNull())
     full = rows.groupBy(*BRONZE_COLUMNS).agg(_count("n"))
     by_version = full.groupBy("objectid", "fecha_carg", *versioned).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants"))
