@@ -48,8 +48,11 @@ def single_value(text: Column) -> Column:
             (acc["bad"] | (acc["started"] & (acc["depth"] <= 0))).alias("bad"),
         )
 
-    walk = F.aggregate(F.filter(chars, lambda c: c != ""), init, step)
-    container = (text.rlike(r"^\s*[\[{]") & text.rlike(r"[\]}]\s*$") & ~walk["bad"] & (walk["depth"] == 0))
+    walk_ok = F.aggregate(F.filter(chars, lambda c: c != ""), init, step,
+                          lambda acc: ~acc["bad"] & (acc["depth"] == 0))
+    # One pair of brackets (a flat object or array) needs no walk.
+    balanced = F.when(F.length(skeleton) == 2, F.lit(True)).otherwise(walk_ok)
+    container = text.rlike(r"^\s*[\[{]") & text.rlike(r"[\]}]\s*$") & balanced
     return text.rlike(_SCALAR_TEXT) | container
 
 

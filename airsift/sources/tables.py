@@ -34,20 +34,30 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
         # Bronze's id is declared NOT NULL for writers; readers accept what is stored.
         reader = reader.schema(_nullable(schema))
     df = reader.parquet(table_path(root, name))
-    return spread_small(df) if spread else df
+    # Raw JSON tables are filtered on parsed values, so their spread must hold (see spread_small).
+    return spread_small(df, isolate=name in ("air_responses", "landed_lines")) if spread else df
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer partitions than cores.
+def spread_small(df: DataFrame, isolate: bool = False) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than cores.
 
     A small table in one Parquet row group is read by one task, which leaves CPU-heavy
     work (JSON parsing, per-record checks) on one core. Large inputs already have more
     splits than cores and are returned unchanged, so this never shuffles big data.
+
+    Catalyst moves filters below a repartition, so a filter over parsed values would be
+    evaluated back in the single scan task. With ``isolate`` the spread rows are written
+    to the checkpoint folder first (at most a few splits' worth), which no filter crosses.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    spread = df.repartition(cores)
+    if isolate:
+        from airsift import session
+
+        return session.materialize(spread)
+    return spread
 
 
 def _nullable(schema):
