@@ -141,3 +141,10 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     from airsift.operators import exceedances
 
     return exceedances.reading_gaps(_silver(spark, data_dir))
+
+
+def weekly_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's weekly PM2.5 class beside the previous week's, flagging worsening."""
+    from airsift.operators import exceedances
+
+    return exceedances.weekly_band_trend(_silver(spark, data_dir))

@@ -53,3 +53,50 @@ SELECT station_id, (prev + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS gap_start,
   (hour - INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS gap_end,
   CAST((epoch_us(hour) - epoch_us(prev)) // 3600000000 - 1 AS BIGINT) AS missing_hours
 FROM p WHERE prev IS NOT NULL AND (epoch_us(hour) - epoch_us(prev)) // 3600000000 > 1"""
+
+
+def weekly_band_trend(readings: DataFrame) -> DataFrame:
+    """Each station's Sunday-week PM2.5 band next to its band of the week before.
+
+    The band is taken on the exact mean over all the station's readings of the week (names
+    and the New Year split merged). ``worsened`` is true when both weeks have data and the
+    band moved to a worse class. Weeks are one row per station and week, so the
+    previous-week lookup is an equi-join on a small table.
+    """
+    from airsift.functions import bands
+
+    d = calendar.reading_date(F.col("measured_at"))
+    dec = F.col("pm25").try_cast("decimal(18,6)")
+    weeks = readings.select("station_id", calendar.week_start(d).alias("week_start"), dec.alias("_v")) \
+        .groupBy("station_id", "week_start").agg((F.sum("_v") / F.count("_v")).alias("_mean"))
+    weeks = weeks.select("station_id", "week_start", bands.week_band(F.col("_mean")).alias("week_band"))
+    prev = weeks.select("station_id", F.date_add("week_start", 7).alias("week_start"),
+                        F.col("week_band").alias("previous_band"))
+    rank = {label: i for i, (_, label) in enumerate(bands.WEEK_BANDS)}
+    rank[bands.WEEK_TOP] = len(bands.WEEK_BANDS)
+
+    def rank_of(c):
+        expr = F.lit(None).cast("int")
+        for label, i in rank.items():
+            expr = F.when(c == label, F.lit(i)).otherwise(expr)
+        return expr
+
+    out = weeks.join(prev, ["station_id", "week_start"], "left")
+    worse = F.coalesce(rank_of(F.col("week_band")) > rank_of(F.col("previous_band")), F.lit(False))
+    return out.select("station_id", "week_start", "week_band", "previous_band", worse.alias("worsened"))
+
+
+_WEEK_RANK_SQL = ("CASE {c} WHEN 'Semana Buena' THEN 0 WHEN 'Semana Moderada' THEN 1 WHEN 'Semana Pobre' THEN 2 "
+                  "WHEN 'Semana Muy Contaminada' THEN 3 END")
+
+WEEKLY_BAND_TREND_SQL = f"""
+WITH s AS ({rollups.NORMALIZE_READINGS_SQL}),
+w AS (SELECT station_id, CAST(CAST(measured_at AT TIME ZONE 'UTC' AS DATE)
+      - dayofweek(CAST(measured_at AT TIME ZONE 'UTC' AS DATE)) * INTERVAL 1 DAY AS DATE) AS week_start,
+    sum(CAST(pm25 AS DECIMAL(18,6))) / count(pm25) AS m FROM s GROUP BY 1, 2),
+b AS (SELECT station_id, week_start, CASE WHEN m IS NULL THEN 'Sin Datos' WHEN m <= 10 THEN 'Semana Buena'
+    WHEN m <= 15 THEN 'Semana Moderada' WHEN m <= 25 THEN 'Semana Pobre' ELSE 'Semana Muy Contaminada' END AS week_band
+  FROM w)
+SELECT b.station_id, b.week_start, b.week_band, p.week_band AS previous_band,
+  coalesce({_WEEK_RANK_SQL.format(c='b.week_band')} > {_WEEK_RANK_SQL.format(c='p.week_band')}, false) AS worsened
+FROM b LEFT JOIN b p ON p.station_id = b.station_id AND p.week_start = CAST(b.week_start - INTERVAL 7 DAY AS DATE)"""

@@ -58,6 +58,7 @@ CASES = [
     (marts.build_gold_marts_full, marts.BUILD_GOLD_MARTS_FULL_SQL),
     (reports.station_daily_exceedances, exceedances.DAILY_EXCEEDANCES_SQL),
     (reports.reading_gaps, exceedances.READING_GAPS_SQL),
+    (reports.weekly_band_trend, exceedances.WEEKLY_BAND_TREND_SQL),
 ]
 
 
