@@ -30,13 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     is unset (a local session, as in tests) does this pick a fresh local folder and
     register it, so later ``checkpoint()`` calls work too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="airsift-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # Named in the configuration but not yet registered with the context.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
