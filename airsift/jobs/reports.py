@@ -148,3 +148,10 @@ def weekly_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     from airsift.operators import exceedances
 
     return exceedances.weekly_band_trend(_silver(spark, data_dir))
+
+
+def pollutant_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of reporting hours in which a station's sensor for one pollutant was silent."""
+    from airsift.operators import exceedances
+
+    return exceedances.pollutant_gaps(_silver(spark, data_dir))

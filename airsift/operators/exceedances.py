@@ -100,3 +100,41 @@ b AS (SELECT station_id, week_start, CASE WHEN m IS NULL THEN 'Sin Datos' WHEN m
 SELECT b.station_id, b.week_start, b.week_band, p.week_band AS previous_band,
   coalesce({_WEEK_RANK_SQL.format(c='b.week_band')} > {_WEEK_RANK_SQL.format(c='p.week_band')}, false) AS worsened
 FROM b LEFT JOIN b p ON p.station_id = b.station_id AND p.week_start = CAST(b.week_start - INTERVAL 7 DAY AS DATE)"""
+
+
+def pollutant_gaps(readings: DataFrame) -> DataFrame:
+    """Runs of reporting hours in which a station sent no value for one pollutant.
+
+    Only runs with a reported value of that pollutant both before and after count (a
+    sensor that went silent while the station kept reporting), not a sensor the station
+    never had or has not yet installed. Per station the input is one row per reporting
+    hour (bounded by the time span), so the ordered windows stay small.
+    """
+    from airsift.schemas import POLLUTANTS
+
+    hours = readings.groupBy("station_id", calendar.hour_start(F.col("measured_at")).alias("hour")).agg(
+        *[(F.count(p) > 0).alias(p) for p in POLLUTANTS])
+    stacked = ", ".join(f"'{p}', {p}" for p in POLLUTANTS)
+    long = hours.selectExpr("station_id", "hour", f"stack({len(POLLUTANTS)}, {stacked}) AS (pollutant, reported)")
+    w = Window.partitionBy("station_id", "pollutant").orderBy("hour")
+    whole = Window.partitionBy("station_id", "pollutant")
+    seen = F.sum(F.col("reported").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    marked = long.withColumn("_seen", seen).withColumn("_total", F.sum(F.col("reported").cast("int")).over(whole))
+    silent = marked.filter(~F.col("reported") & (F.col("_seen") > 0) & (F.col("_seen") < F.col("_total")))
+    return silent.groupBy("station_id", "pollutant", "_seen").agg(
+        F.min("hour").alias("gap_start"), F.max("hour").alias("gap_end"),
+        F.count(F.lit(1)).alias("silent_hours")).drop("_seen")
+
+
+POLLUTANT_GAPS_SQL = f"""
+WITH s AS ({rollups.NORMALIZE_READINGS_SQL}),
+h AS (SELECT station_id, date_trunc('hour', measured_at AT TIME ZONE 'UTC') AS hour,
+    count(no2) > 0 AS no2, count(pm10) > 0 AS pm10, count(pm25) > 0 AS pm25, count(so2) > 0 AS so2,
+    count(o3) > 0 AS o3, count(co) > 0 AS co FROM s GROUP BY 1, 2),
+l AS (UNPIVOT h ON no2, pm10, pm25, so2, o3, co INTO NAME pollutant VALUE reported),
+m AS (SELECT *, sum(CAST(reported AS INTEGER)) OVER (PARTITION BY station_id, pollutant ORDER BY hour
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seen,
+    sum(CAST(reported AS INTEGER)) OVER (PARTITION BY station_id, pollutant) AS total FROM l)
+SELECT station_id, pollutant, min(hour) AT TIME ZONE 'UTC' AS gap_start, max(hour) AT TIME ZONE 'UTC' AS gap_end,
+  count(*) AS silent_hours
+FROM m WHERE NOT reported AND seen > 0 AND seen < total GROUP BY station_id, pollutant, seen"""

@@ -59,6 +59,7 @@ CASES = [
     (reports.station_daily_exceedances, exceedances.DAILY_EXCEEDANCES_SQL),
     (reports.reading_gaps, exceedances.READING_GAPS_SQL),
     (reports.weekly_band_trend, exceedances.WEEKLY_BAND_TREND_SQL),
+    (reports.pollutant_gaps, exceedances.POLLUTANT_GAPS_SQL),
 ]
 
 
