@@ -35,14 +35,10 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_v", J.parse(F.col("line")))
 
 
-def _items(parsed: DataFrame) -> Column:
-    return F.expr(_ITEMS)
-
-
 def explode_records(lines: DataFrame) -> DataFrame:
     """One row per record of every parsable line: file_path, line_no, pos, record (VARIANT)."""
     parsed = parsed_lines(lines).filter(F.col("_v").isNotNull())
-    return parsed.select("file_path", "line_no", F.posexplode(_items(parsed)).alias("pos", "record"))
+    return parsed.select("file_path", "line_no", F.posexplode(F.expr(_ITEMS)).alias("pos", "record"))
 
 
 def record_error(record: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airsift.operators import rollups
-from airsift.operators.readings import NORMALIZE_READINGS_SQL
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
