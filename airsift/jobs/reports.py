@@ -155,3 +155,10 @@ def pollutant_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     from airsift.operators import exceedances
 
     return exceedances.pollutant_gaps(_silver(spark, data_dir))
+
+
+def monthly_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means per station, days with data, and shares of days above the guidelines."""
+    from airsift.operators import exceedances
+
+    return exceedances.monthly_station_summary(_silver(spark, data_dir))

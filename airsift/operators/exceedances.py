@@ -138,3 +138,53 @@ m AS (SELECT *, sum(CAST(reported AS INTEGER)) OVER (PARTITION BY station_id, po
 SELECT station_id, pollutant, min(hour) AT TIME ZONE 'UTC' AS gap_start, max(hour) AT TIME ZONE 'UTC' AS gap_end,
   count(*) AS silent_hours
 FROM m WHERE NOT reported AND seen > 0 AND seen < total GROUP BY station_id, pollutant, seen"""
+
+
+def monthly_station_summary(readings: DataFrame, limits=DAILY_LIMITS) -> DataFrame:
+    """Per station and calendar month: mean NO2, PM10 and PM2.5 over readings, days with
+    data, and for PM2.5 and NO2 the share of days with a daily mean (rounded) above its
+    guideline, among the days that have one (NULL when none has).
+
+    Station names are merged. Days are first reduced to exact per-day sums and counts, so
+    the month step works on one row per station and day.
+    """
+    from airsift.functions.rounding import DECIMAL6
+
+    d = calendar.reading_date(F.col("measured_at"))
+    aggs = []
+    for p in ("no2", "pm10", "pm25"):
+        v = F.col(p).try_cast(DECIMAL6)
+        aggs += [F.sum(v).alias(f"s_{p}"), F.count(v).alias(f"n_{p}")]
+    days = readings.groupBy("station_id", d.alias("day")).agg(*aggs)
+    month_aggs = [F.round(F.sum(f"s_{p}") / F.sum(f"n_{p}"), 2).cast("double").alias(f"avg_{p}")
+                  for p in ("no2", "pm10", "pm25")]
+    month_aggs.append(F.count(F.lit(1)).alias("days_with_data"))
+    for p, limit in limits:
+        daily_mean = F.round(F.col(f"s_{p}") / F.col(f"n_{p}"), 2)
+        over, with_mean = F.count_if(daily_mean > limit), F.count(daily_mean)
+        month_aggs.append(F.when(with_mean > 0, over / with_mean).alias(f"{p}_days_over_share"))
+    return days.groupBy("station_id", calendar.month_start(F.col("day")).alias("month")).agg(*month_aggs)
+
+
+def _round_half_away_sql(sum_expr: str, count_expr: str) -> str:
+    return (f"CAST(sign({sum_expr}) * ((2 * abs({sum_expr}) + {count_expr} * 10000) // "
+            f"(2 * nullif({count_expr}, 0) * 10000)) AS DOUBLE) / 100")
+
+
+MONTHLY_STATION_SUMMARY_SQL = f"""
+WITH s AS ({rollups.NORMALIZE_READINGS_SQL}),
+d AS (SELECT station_id, CAST(measured_at AT TIME ZONE 'UTC' AS DATE) AS day,
+    sum(CAST(round(CAST(no2 AS DECIMAL(18,6)) * 1000000) AS HUGEINT)) AS s_no2, count(no2) AS n_no2,
+    sum(CAST(round(CAST(pm10 AS DECIMAL(18,6)) * 1000000) AS HUGEINT)) AS s_pm10, count(pm10) AS n_pm10,
+    sum(CAST(round(CAST(pm25 AS DECIMAL(18,6)) * 1000000) AS HUGEINT)) AS s_pm25, count(pm25) AS n_pm25
+  FROM s GROUP BY 1, 2)
+SELECT station_id, CAST(date_trunc('month', day) AS DATE) AS month,
+  {_round_half_away_sql('sum(s_no2)', 'sum(n_no2)')} AS avg_no2,
+  {_round_half_away_sql('sum(s_pm10)', 'sum(n_pm10)')} AS avg_pm10,
+  {_round_half_away_sql('sum(s_pm25)', 'sum(n_pm25)')} AS avg_pm25,
+  count(*) AS days_with_data,
+  count_if({_round_half_away_sql('s_pm25', 'n_pm25')} > 15.0) / nullif(count(nullif(n_pm25, 0)), 0)
+    AS pm25_days_over_share,
+  count_if({_round_half_away_sql('s_no2', 'n_no2')} > 25.0) / nullif(count(nullif(n_no2, 0)), 0)
+    AS no2_days_over_share
+FROM d GROUP BY 1, 2"""

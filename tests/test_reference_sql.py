@@ -60,6 +60,7 @@ CASES = [
     (reports.reading_gaps, exceedances.READING_GAPS_SQL),
     (reports.weekly_band_trend, exceedances.WEEKLY_BAND_TREND_SQL),
     (reports.pollutant_gaps, exceedances.POLLUTANT_GAPS_SQL),
+    (reports.monthly_station_summary, exceedances.MONTHLY_STATION_SUMMARY_SQL),
 ]
 
 
