@@ -162,3 +162,10 @@ def monthly_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from airsift.operators import exceedances
 
     return exceedances.monthly_station_summary(_silver(spark, data_dir))
+
+
+def station_rank_by_exposure(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Top stations per month by days above the daily PM2.5 guideline (hotspot report)."""
+    from airsift.operators import exceedances
+
+    return exceedances.exposure_ranking(_silver(spark, data_dir), top)

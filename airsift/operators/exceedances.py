@@ -188,3 +188,31 @@ SELECT station_id, CAST(date_trunc('month', day) AS DATE) AS month,
   count_if({_round_half_away_sql('s_no2', 'n_no2')} > 25.0) / nullif(count(nullif(n_no2, 0)), 0)
     AS no2_days_over_share
 FROM d GROUP BY 1, 2"""
+
+
+def exposure_ranking(readings: DataFrame, top: int = 5, limit: float = 15.0) -> DataFrame:
+    """The ``top`` stations per month by days whose daily mean PM2.5 (rounded) is above ``limit``.
+
+    Ties share a rank (``rank``), so a month can list more than ``top`` stations. The
+    ranking runs over one row per station and month, a table the time span bounds.
+    """
+    d = calendar.reading_date(F.col("measured_at"))
+    v = F.col("pm25").try_cast("decimal(18,6)")
+    days = readings.groupBy("station_id", d.alias("day")).agg(F.sum(v).alias("s"), F.count(v).alias("n"))
+    daily_mean = F.round(F.col("s") / F.col("n"), 2)
+    months = days.groupBy("station_id", calendar.month_start(F.col("day")).alias("month")).agg(
+        F.count_if(daily_mean > limit).alias("days_over"))
+    ranked = months.withColumn("rank", F.rank().over(Window.partitionBy("month").orderBy(F.desc("days_over"))))
+    return ranked.filter((F.col("rank") <= top) & (F.col("days_over") > 0)) \
+        .select("month", F.col("rank").cast("int").alias("rank"), "station_id", "days_over")
+
+
+EXPOSURE_RANKING_SQL = f"""
+WITH s AS ({rollups.NORMALIZE_READINGS_SQL}),
+d AS (SELECT station_id, CAST(measured_at AT TIME ZONE 'UTC' AS DATE) AS day,
+    sum(CAST(round(CAST(pm25 AS DECIMAL(18,6)) * 1000000) AS HUGEINT)) AS s_pm25, count(pm25) AS n_pm25
+  FROM s GROUP BY 1, 2),
+m AS (SELECT station_id, CAST(date_trunc('month', day) AS DATE) AS month,
+    count_if({_round_half_away_sql('s_pm25', 'n_pm25')} > 15.0) AS days_over FROM d GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (PARTITION BY month ORDER BY days_over DESC) AS rank FROM m)
+SELECT month, CAST(rank AS INTEGER) AS rank, station_id, days_over FROM r WHERE rank <= 5 AND days_over > 0"""

@@ -61,6 +61,7 @@ CASES = [
     (reports.weekly_band_trend, exceedances.WEEKLY_BAND_TREND_SQL),
     (reports.pollutant_gaps, exceedances.POLLUTANT_GAPS_SQL),
     (reports.monthly_station_summary, exceedances.MONTHLY_STATION_SUMMARY_SQL),
+    (reports.station_rank_by_exposure, exceedances.EXPOSURE_RANKING_SQL),
 ]
 
 
