@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Calendar functions (dates, hours, week starts) are defined in UTC.
 UTC_SETTINGS = {
@@ -23,24 +22,33 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority of the file system that holds it.
+
+    Spark resolves a bare path against the cluster's default file system; code that runs
+    outside Spark's readers and writers (a file writer inside a task) must be told which.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, as a qualified path.
 
-    On a cluster this must be set to storage every executor can reach. Only when it
-    is unset (a local session, as in tests) does this pick a fresh local folder and
-    register it, so later ``checkpoint()`` calls work too.
+    Without that setting, the folder registered with ``setCheckpointDir`` is used. If there
+    is none either, a local session gets a fresh local folder; a cluster session raises,
+    as executors could not read each other's files there.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to storage that every executor can reach")
         root = tempfile.mkdtemp(prefix="airsift-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = qualified(spark, root).rstrip("/")
     if not sc.getCheckpointDir():
-        # Named in the configuration but not yet registered with the context.
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
 def materialize(df):
@@ -76,6 +84,17 @@ def run_concurrently(tasks, workers: int = 4) -> list:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the checkpoint root for one run of a job."""
     path = f"{checkpoint_root(spark)}/airsift-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
     return path
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table in a new work folder and read back.
+
+    This cuts the lineage and outlives lost executors, and later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
