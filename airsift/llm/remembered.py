@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 # Entries kept before the memory starts afresh.
-LIMIT = 400_000
+LIMIT = 250_000
 
 
 class Remembered(dict):

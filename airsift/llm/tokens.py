@@ -33,6 +33,16 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
+# Documents held in a task at a time, beside the batch that Spark sends.
+ROWS = 500
+
+
+def _slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 class Codec:
     """Encoder and decoder for one tokenizer file (its JSON text).
 
@@ -209,7 +219,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         import pyarrow as pa
 
         codec = _codec(definition.value)
-        for batch in batches:
+        for batch in _slices(batches):
             found = [codec.encode(text or b"") for text in batch.column("text").to_pylist()]
             offsets = np.cumsum([0] + [len(ids) // 4 for ids in found]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -228,7 +238,7 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
         import pyarrow as pa
 
         codec = _codec(definition.value)
-        for batch in batches:
+        for batch in _slices(batches):
             lists = batch.column("token_ids")
             ids, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
             texts = [codec.decode(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
