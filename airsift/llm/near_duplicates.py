@@ -123,7 +123,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
     sets = session.saved(
-        docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ends, "doc_id", "left_semi")
+        docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ends.hint("merge"), "doc_id", "left_semi")
         .mapInArrow(shingle, "id long, shingles array<long>"), "full-sets")
     both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
     shared = F.size(F.array_intersect("set_a", "set_b"))
