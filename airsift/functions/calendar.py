@@ -7,6 +7,8 @@ Sunday are week 0) are built from ``dayofweek`` and ``dayofyear``.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +57,14 @@ def month_start(d: Column) -> Column:
 
 def shift_days(d: Column, n: int) -> Column:
     return F.date_add(d, n)
+
+
+def utc(value: date | datetime) -> Column:
+    """The instant of a datetime, or of a date's midnight, as a literal.
+
+    A datetime without a zone is in UTC, whatever the zone of the machine that plans the query.
+    """
+    moment = value if isinstance(value, datetime) else datetime(value.year, value.month, value.day)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return F.lit(moment.isoformat()).cast("timestamp")

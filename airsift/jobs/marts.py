@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsift import session
+from airsift.functions import calendar
 from airsift.operators import incremental as I
 from airsift.operators import readings as R
 from airsift.operators import rollups
@@ -36,11 +37,11 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stamped_before(bronze: DataFrame, cut: datetime) -> DataFrame:
-    return bronze.filter(F.col("fecha_carg") < F.lit(cut).cast("timestamp"))
+    return bronze.filter(F.col("fecha_carg") < calendar.utc(cut))
 
 
 def _stamped_from(bronze: DataFrame, cut: datetime) -> DataFrame:
-    return bronze.filter(F.col("fecha_carg") >= F.lit(cut).cast("timestamp"))
+    return bronze.filter(F.col("fecha_carg") >= calendar.utc(cut))
 
 
 def build_gold_marts_full(spark: SparkSession, data_dir: str, city: str = R.DEFAULT_CITY) -> DataFrame:
@@ -57,8 +58,6 @@ def high_water_marks(spark: SparkSession, data_dir: str, cut: datetime = CUT,
     Every mart's time key is a non-decreasing function of the reading time (its hour,
     date or Sunday week start), so all four cursors follow from one maximum over silver.
     """
-    from airsift.functions import calendar
-
     s = R.normalize_readings(_stamped_before(_bronze(spark, data_dir), cut), city)
     latest = s.agg(F.max("measured_at").alias("m"))
     m = F.col("m")
@@ -175,15 +174,16 @@ def stale_weekly_rows(spark: SparkSession, data_dir: str, start: datetime = REPL
     full = rollups.weekly_rollup(R.normalize_readings(_stamped_before(bronze, end), city))
     key = ["week_start", "year", "station_id", "station_name"]
     rest = [c for c in WEEKLY_COLUMNS if c not in key]
-    r = replay.select(*key, *[F.col(c).alias(f"r_{c}") for c in rest], F.lit(True).alias("_r"))
-    f = full.select(*key, *[F.col(c).alias(f"f_{c}") for c in rest], F.lit(True).alias("_f"))
-    j = r.join(f, key, "full_outer")
+    r = replay.select(*[F.col(c).alias(f"r_{c}") for c in key], *[F.col(c).alias(f"r_{c}") for c in rest], F.lit(True).alias("_r"))
+    f = full.select(*[F.col(c).alias(f"f_{c}") for c in key], *[F.col(c).alias(f"f_{c}") for c in rest], F.lit(True).alias("_f"))
+    # Stations without a name meet too.
+    j = r.join(f, [F.col(f"r_{c}").eqNullSafe(F.col(f"f_{c}")) for c in key], "full_outer")
     differs = F.lit(False)
     for c in rest:
         differs = differs | ~F.col(f"r_{c}").eqNullSafe(F.col(f"f_{c}"))
     differs = differs | F.col("_r").isNull() | F.col("_f").isNull()
     return j.filter(differs).select(
-        *key, F.col("r_reading_count").alias("replay_readings"), F.col("r_days_with_data").alias("replay_days"),
+        *[F.coalesce(f"r_{c}", f"f_{c}").alias(c) for c in key], F.col("r_reading_count").alias("replay_readings"), F.col("r_days_with_data").alias("replay_days"),
         F.col("f_reading_count").alias("full_readings"), F.col("f_days_with_data").alias("full_days"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airsift.operators.sizing import join_bounded
 from airsift.schemas import POLLUTANTS
 
 # Scale that makes the median absolute deviation estimate a normal standard deviation.
@@ -28,10 +27,10 @@ def anomaly_scores(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
         .filter(F.col("value").isNotNull())
     key = ["station_id", "hour_of_day", "pollutant"]
     med = long.groupBy(*key).agg(F.percentile_approx("value", 0.5, accuracy).alias("baseline_median"))
-    with_med = join_bounded(long, med, key)
+    with_med = long.join(med, key)
     mad = with_med.groupBy(*key).agg(
         F.percentile_approx(F.abs(F.col("value") - F.col("baseline_median")), 0.5, accuracy).alias("baseline_mad"))
-    scored = join_bounded(with_med, mad, key)
+    scored = with_med.join(mad, key)
     spread = F.col("baseline_mad") * MAD_SCALE
     score = F.when(spread > 0, F.abs(F.col("value") - F.col("baseline_median")) / spread) \
         .when(F.col("value") == F.col("baseline_median"), F.lit(0.0))

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airsift.functions import calendar
 from airsift.operators import rollups
 
 # Hours back whose mean NO2 feeds the forecast.
@@ -48,7 +49,7 @@ def no2_forecast(readings: DataFrame, split_at: datetime, seed: int = 7) -> Data
         data = data.withColumn(f"lag_{k}", F.coalesce(F.col(f"lag_{k}"), F.col("lag_1")))
     feats = [f"lag_{k}" for k in LAGS] + ["hour_of_day"]
     data = VectorAssembler(inputCols=feats, outputCol="features").transform(data)
-    cut = F.lit(split_at).cast("timestamp")
+    cut = calendar.utc(split_at)
     model = GBTRegressor(labelCol="no2", featuresCol="features", maxIter=40, maxDepth=4, seed=seed) \
         .fit(data.filter(F.col("hour_start") < cut))
     scored = model.transform(data.filter(F.col("hour_start") >= cut))

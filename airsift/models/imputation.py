@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airsift.functions import calendar
 from airsift.models.features import category_indexers, pollutant_features, with_known_categories
 
 OTHER_POLLUTANTS = ("no2", "so2", "o3", "co")
@@ -48,7 +49,7 @@ def impute_pm25(model, readings: DataFrame) -> DataFrame:
 def pm25_imputation(readings: DataFrame, split_at: datetime) -> DataFrame:
     """Train before ``split_at``, score later usable readings: station_id, measured_at, actual, predicted."""
     data = usable(readings)
-    cut = F.lit(split_at).cast("timestamp")
+    cut = calendar.utc(split_at)
     model = pm25_model(data.filter(F.col("measured_at") < cut))
     scored = impute_pm25(model, data.filter(F.col("measured_at") >= cut))
     return scored.select("station_id", "measured_at", F.col("pm25").alias("actual"), "predicted")

@@ -14,16 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airsift.functions import calendar
-from airsift.operators.sizing import join_bounded
 
 
 def high_water_mark(target: DataFrame, column: str):
-    """Greatest value of ``column`` in ``target``; None for an empty table."""
-    return target.agg(F.max(column)).first()[0]
-
-
-def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp")
+    """Greatest value of ``column`` in ``target`` (times in UTC); None for an empty table."""
+    latest = F.max(column)
+    if dict(target.dtypes)[column] != "timestamp":
+        return target.agg(latest).first()[0]
+    # As a number, since collected timestamps come in the zone of the driver's machine.
+    micros = target.agg(F.unix_micros(latest)).first()[0]
+    return None if micros is None else datetime(1970, 1, 1) + timedelta(microseconds=micros)
 
 
 def after_last_reading(readings: DataFrame, cursor: datetime | None,
@@ -31,7 +31,7 @@ def after_last_reading(readings: DataFrame, cursor: datetime | None,
     """Readings strictly later than ``cursor - lookback``; all of them when the cursor is None."""
     if cursor is None:
         return readings
-    return readings.filter(F.col("measured_at") > _ts(cursor - lookback))
+    return readings.filter(F.col("measured_at") > calendar.utc(cursor - lookback))
 
 
 def after_last_hour(readings: DataFrame, cursor_hour: datetime | None, lookback_hours: int = 0) -> DataFrame:
@@ -41,18 +41,14 @@ def after_last_hour(readings: DataFrame, cursor_hour: datetime | None, lookback_
     """
     if cursor_hour is None:
         return readings
-    return readings.filter(F.col("measured_at") >= _ts(cursor_hour - timedelta(hours=lookback_hours - 1)))
-
-
-def _midnight(d: date) -> datetime:
-    return datetime(d.year, d.month, d.day)
+    return readings.filter(F.col("measured_at") >= calendar.utc(cursor_hour - timedelta(hours=lookback_hours - 1)))
 
 
 def day_lookback(readings: DataFrame, cursor_day: date | None, days: int = 1) -> DataFrame:
     """Readings dated on or after ``cursor_day - days``; all of them when the cursor is None."""
     if cursor_day is None:
         return readings
-    return readings.filter(F.col("measured_at") >= _ts(_midnight(cursor_day - timedelta(days=days))))
+    return readings.filter(F.col("measured_at") >= calendar.utc(cursor_day - timedelta(days=days)))
 
 
 def week_cutoff(as_of: date, days: int = 7, align: bool = True) -> date:
@@ -65,7 +61,7 @@ def week_cutoff(as_of: date, days: int = 7, align: bool = True) -> date:
 
 def week_lookback(readings: DataFrame, as_of: date, days: int = 7, align: bool = True) -> DataFrame:
     """Readings dated on or after the weekly cutoff (see ``week_cutoff``)."""
-    return readings.filter(F.col("measured_at") >= _ts(_midnight(week_cutoff(as_of, days, align))))
+    return readings.filter(F.col("measured_at") >= calendar.utc(week_cutoff(as_of, days, align)))
 
 
 def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,14 +71,9 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     """
     update_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
     cond = [target[k].eqNullSafe(update_keys[f"_u_{k}"]) for k in keys]
-    kept = join_bounded(target, update_keys, cond, "left_anti", materialize=False)
+    kept = target.join(update_keys, cond, "left_anti")
     return kept.unionByName(updates)
 
 
-def touched_dates(updates: DataFrame, partition: Column) -> list[date]:
-    """Distinct partition dates of ``updates`` (bounded by the time span, not the data size)."""
-    return sorted(r[0] for r in updates.select(partition.alias("_p")).distinct().collect() if r[0] is not None)
-
-
 def week_start_of(ts: Column) -> Column:
     return calendar.week_start(calendar.reading_date(ts))

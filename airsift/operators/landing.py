@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from airsift.functions.paths import city_segment, hour_folder
 from airsift.operators import cleaning
-from airsift.operators.sizing import join_bounded
 
 # Minute of the hour at which the hourly loader reads its hour folder.
 LOAD_MINUTE = 45
@@ -84,7 +83,7 @@ def late_rows_lost_by_cursor(lines: DataFrame) -> DataFrame:
     per_hour = recs.groupBy("available_at").agg(F.max("measured_at").alias("_m"))
     earlier = Window.orderBy("available_at").rowsBetween(Window.unboundedPreceding, -1)
     cursors = per_hour.select("available_at", F.max("_m").over(earlier).alias("cursor"))
-    out = join_bounded(recs, cursors, "available_at")
+    out = recs.join(cursors, "available_at")
     return out.filter(F.col("cursor").isNotNull() & (F.col("measured_at") <= F.col("cursor"))).select(
         "file_path", "line_no", "pos", "station_id", "measured_at", "available_at", "cursor")
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsift import session
+from airsift.functions import calendar
 from airsift.operators import incremental as I
 from airsift.operators import readings as R
 from airsift.operators import rollups
-from airsift.operators.sizing import join_bounded
 from airsift.sources import marts as M
 
 COMPUTE = {
@@ -74,7 +74,7 @@ def refresh_slices(spark: SparkSession, readings: DataFrame, gold_root: str, as_
         "hourly": I.after_last_hour(readings, cur["hourly"], lookback_hours),
         "daily": I.day_lookback(readings, cur["daily"], day_lookback),
         "weekly": (I.week_lookback(readings, as_of, align=align_weeks)
-                   if M.mart_exists(spark, gold_root, M.MARTS["weekly"]) else readings),
+                   if M.mart_cursor(spark, gold_root, M.MARTS["weekly"]) else readings),
     }
 
 
@@ -106,7 +106,7 @@ def readings_for_dates(readings: DataFrame, dates: Sequence[date], spec: M.MartS
             end = start + timedelta(days=7)
         else:
             end = start + timedelta(days=1)
-        cond = cond | ((t >= F.lit(start).cast("timestamp")) & (t < F.lit(end).cast("timestamp")))
+        cond = cond | ((t >= calendar.utc(start)) & (t < calendar.utc(end)))
     return readings.filter(cond)
 
 
@@ -114,11 +114,17 @@ def rebuild_partitions(readings: DataFrame, gold_root: str, dates: Sequence[date
                        names: Sequence[str] = tuple(M.MARTS)) -> None:
     """Recompute the given date partitions of each mart from silver and overwrite just those.
 
-    Cursors play no part; other partitions keep their files.
+    Cursors play no part; other partitions keep their files. A listed date without readings
+    loses its rows.
     """
-    session.run_concurrently(
-        [lambda n=name: M.write_mart(COMPUTE[n](readings_for_dates(readings, dates, M.MARTS[n])), gold_root,
-                                     M.MARTS[n], "overwrite_partitions") for name in names])
+    def rebuild(name: str) -> None:
+        spec = M.MARTS[name]
+        M.write_mart(COMPUTE[name](readings_for_dates(readings, dates, spec)), gold_root, spec, "overwrite_partitions")
+        for day in set(dates) & set(M.partition_dates(readings.sparkSession, gold_root, spec)):
+            if readings_for_dates(readings, [day], spec).isEmpty():
+                M.clear_partition(readings.sparkSession, gold_root, spec, day)
+
+    session.run_concurrently([lambda n=name: rebuild(n) for name in names])
 
 
 def _progress_path(gold_root: str) -> str:
@@ -146,9 +152,9 @@ def backfill_by_day(readings: DataFrame, gold_root: str, start: date, end: date)
     done = _last_completed(spark, gold_root)
     day = start if done is None else max(start, done + timedelta(days=1))
     processed = []
-    lo = F.lit(datetime(start.year, start.month, start.day)).cast("timestamp")
+    lo = calendar.utc(start)
     while day <= end:
-        hi = F.lit(datetime(day.year, day.month, day.day) + timedelta(days=1)).cast("timestamp")
+        hi = calendar.utc(day + timedelta(days=1))
         seen = readings.filter((F.col("measured_at") >= lo) & (F.col("measured_at") < hi))
         refresh_marts(seen, gold_root, as_of=day, align_weeks=True)
         spark.createDataFrame([(day.isoformat(),)], "value string").coalesce(1) \
@@ -174,16 +180,14 @@ def replayed_weekly(readings: DataFrame, start: datetime, end: datetime, days: i
     """
     t = F.col("measured_at")
     d = F.to_date(t)
-    start_l, end_l = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    start_l, end_l = calendar.utc(start), calendar.utc(end)
     last_h = F.least(end_l, F.date_add(d, days + 1).cast("timestamp") - F.expr("INTERVAL 1 HOUR"))
     in_slice = (last_h >= start_l) & (t < last_h)
     writer = F.greatest(F.when(in_slice, last_h), F.when(t < start_l, start_l))
     keyed = readings.withColumn("_week", I.week_start_of(t)).withColumn("_h", writer) \
         .filter(F.col("_h").isNotNull())
     last = keyed.groupBy("_week", "station_id", "city").agg(F.max("_h").alias("_last"))
-    # One row per week and station: broadcast when measured small, so a hot station's
-    # readings are not all sent to one join partition.
-    joined = join_bounded(keyed, last, ["_week", "station_id", "city"])
+    joined = keyed.join(last, ["_week", "station_id", "city"])
     hk = F.col("_last")
     first_build = (hk == start_l) & (t < start_l)
     later = (hk > start_l) & (t < hk) & (d >= F.date_sub(F.to_date(hk), days))

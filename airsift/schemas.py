@@ -81,3 +81,18 @@ WEEKLY_COLUMNS = (
     "max_pm25", "max_pm10", "max_no2", "min_pm25", "min_pm10", "min_no2",
     "reading_count", "days_with_data", "week_band",
 )
+
+# Stored column types of the gold tables.
+MART_TYPES = {
+    "detail": "measured_at timestamp, hour_start timestamp, day date, hour_of_day bigint, day_of_week bigint, "
+              "station_id bigint, station_name string, city string, no2 double, pm10 double, pm25 double, so2 double, "
+              "o3 double, co double, reported_status string, pm25_band string, no2_band string",
+    "hourly": "hour_start timestamp, city string, station_id bigint, station_name string, avg_no2 double, "
+              "avg_pm10 double, avg_pm25 double, avg_so2 double, avg_o3 double, avg_co double, reading_count bigint",
+    "daily": "day date, city string, station_id bigint, station_name string, avg_no2 double, avg_pm10 double, "
+             "avg_pm25 double, max_no2 double, max_pm10 double, reading_count bigint",
+    "weekly": "week_start date, week_end date, week_number bigint, year bigint, station_id bigint, "
+              "station_name string, city string, avg_no2 double, avg_pm10 double, avg_pm25 double, avg_so2 double, "
+              "avg_o3 double, avg_co double, max_pm25 double, max_pm10 double, max_no2 double, min_pm25 double, "
+              "min_pm10 double, min_no2 double, reading_count bigint, days_with_data bigint, week_band string",
+}

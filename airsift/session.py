@@ -12,6 +12,8 @@ UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet timestamps with min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A key repeated in a JSON object keeps its last value instead of failing the line.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

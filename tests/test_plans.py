@@ -30,7 +30,7 @@ def test_no_python_in_plan(spark, sf0001, job):
 
 
 def test_cursor_slice_is_pushed_into_the_scan(spark, sf0001):
-    silver = R.normalize_readings(tables.read_table(spark, sf0001, "bronze_readings", spread=False))
+    silver = R.normalize_readings(tables.read_table(spark, sf0001, "bronze_readings"))
     plan = _plan(I.after_last_reading(silver, datetime(2026, 1, 1)))
     assert "PushedFilters" in plan and "GreaterThan(fecha_carg" in plan
     plan = _plan(I.day_lookback(silver, date(2026, 1, 1)))
@@ -38,7 +38,7 @@ def test_cursor_slice_is_pushed_into_the_scan(spark, sf0001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
-    silver = R.normalize_readings(tables.read_table(spark, sf0001, "bronze_readings", spread=False))
+    silver = R.normalize_readings(tables.read_table(spark, sf0001, "bronze_readings"))
     plan = _plan(rollups.daily_rollup(silver))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "ReadSchema" in line]
     text = " ".join(scan)
@@ -46,7 +46,7 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 
 def test_rollup_shuffles_once(spark, sf0001):
-    silver = R.normalize_readings(tables.read_table(spark, sf0001, "bronze_readings", spread=False))
+    silver = R.normalize_readings(tables.read_table(spark, sf0001, "bronze_readings"))
     for rollup in (rollups.hourly_rollup, rollups.daily_rollup, rollups.weekly_rollup):
         assert _plan(rollup(silver)).count("Exchange hashpartitioning") == 1
 

@@ -1,6 +1,7 @@
 """Files round-trip through the landing area; loads never create bronze or load a file twice."""
 
 import os
+import time
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,7 @@ from airsift.plans import loading as L
 from airsift.sources import bronze as B
 from airsift.sources.landing import read_landing, read_landing_hour, write_text_files
 from airsift.streaming import loaders
+from conftest import rows_of
 
 # Made-up snapshot files: a good array, a line cut in two, and an empty line at the end.
 FILES = {
@@ -59,6 +61,9 @@ def test_restarted_stream_loads_each_file_once(spark, tmp_path):
     root = str(tmp_path / "bucket")
     bronze, rejects, ckpt = (str(tmp_path / n) for n in ("bronze", "rejects", "ckpt"))
     first = dict(list(FILES.items())[:1])
+    with pytest.raises(B.BronzeMissing):
+        L.load_bronze(spark, root, bronze, rejects, checkpoint=ckpt)
+    B.create_bronze(spark, bronze)
     _write(spark, root, first)
     L.load_bronze(spark, root, bronze, rejects, checkpoint=ckpt)
     L.load_bronze(spark, root, bronze, rejects, checkpoint=ckpt)
@@ -68,3 +73,61 @@ def test_restarted_stream_loads_each_file_once(spark, tmp_path):
     assert sorted(r.objectid for r in loaders.read_stream_bronze(spark, bronze).collect()) == [1, 4, 5]
     reasons = sorted(r.reason for r in spark.read.parquet(rejects).collect())
     assert reasons == ["unparsable_line", "unparsable_line", "unparsable_line"]
+
+
+def test_hour_and_catch_up_loads_share_one_table(spark, tmp_path):
+    root = str(tmp_path / "bucket")
+    bronze, rejects, ckpt = (str(tmp_path / n) for n in ("bronze", "rejects", "ckpt"))
+    # A city whose folder name has a space and a plus sign.
+    files = {path.replace("testville", "Vila Nova+"): text for path, text in FILES.items()}
+    _write(spark, root, files)
+    assert {r.file_path for r in read_landing(spark, root).collect()} == set(files)
+    B.create_bronze(spark, bronze)
+    L.load_bronze(spark, root, bronze, rejects, hour=datetime(2024, 1, 7, 9))
+    L.load_bronze(spark, root, bronze, rejects, checkpoint=ckpt)
+    assert sorted(r.objectid for r in B.read_bronze(spark, bronze).collect()) == [1, 1, 4, 5]
+
+
+def test_empty_marts_are_readable_and_take_everything(spark, tmp_path, sf0001):
+    from datetime import date
+
+    from airsift.operators import readings as R
+    from airsift.plans import marts as P
+    from airsift.sources import marts as M
+    from airsift.sources import tables
+
+    silver = R.normalize_readings(tables.bronze(spark, sf0001))
+    gold, full = str(tmp_path / "gold"), str(tmp_path / "full")
+    P.build_marts(silver.limit(0), gold)
+    daily = M.MARTS["daily"]
+    assert M.read_mart(spark, gold, daily).count() == 0 and M.mart_cursor(spark, gold, daily) is None
+    P.refresh_marts(silver, gold, date(2026, 1, 7))
+    P.build_marts(silver, full)
+    for spec in M.MARTS.values():
+        assert rows_of(M.read_mart(spark, gold, spec)) == rows_of(M.read_mart(spark, full, spec))
+    day = date(2026, 1, 7)
+    P.rebuild_partitions(silver.filter("to_date(measured_at) <> '2026-01-07'"), gold, [day], ["daily"])
+    assert M.read_mart(spark, gold, daily).filter(F.col("day") == F.lit(day)).count() == 0
+
+
+@pytest.fixture
+def madrid_clock():
+    """The planning machine in another zone than UTC."""
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "Europe/Madrid"
+    time.tzset()
+    yield
+    os.environ["TZ"] = before or "UTC"
+    time.tzset()
+
+
+def test_slices_and_cursors_do_not_depend_on_the_local_zone(spark, madrid_clock):
+    from datetime import date
+
+    from airsift.operators import incremental as I
+
+    stamps = ["2025-12-30 23:30:00", "2025-12-31 00:00:00", "2025-12-31 22:30:00"]
+    rows = spark.createDataFrame([(s,) for s in stamps], "s string").selectExpr("cast(s AS timestamp) AS measured_at")
+    assert I.high_water_mark(rows, "measured_at") == datetime(2025, 12, 31, 22, 30)
+    assert I.day_lookback(rows, date(2026, 1, 1)).count() == 2
+    assert I.after_last_reading(rows, datetime(2025, 12, 31)).count() == 1
