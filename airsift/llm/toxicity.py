@@ -8,6 +8,8 @@ toxic and other examples apart.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +34,9 @@ def word_features(word: str) -> tuple[str, ...]:
     return (word, word[:BEGINNING] + "*") if len(word) > BEGINNING else (word,)
 
 
-def features_of(text: str) -> set[str]:
-    return {f for word in set(text.split()) for f in word_features(word)}
+def features_of(text: str, by_word: dict) -> set[str]:
+    """The features of a text's words; ``by_word`` remembers those of words met before."""
+    return {f for word in set(text.split()) for f in by_word[word]}
 
 
 class Model:
@@ -47,15 +50,17 @@ class Model:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - totals[:, None], -30, 30)))
 
 
-def _telling(examples: list[set[str]], toxic: np.ndarray) -> list[str]:
+def _telling(texts: list[str], toxic: np.ndarray, by_word: dict) -> list[str]:
     """The features most clearly commoner among toxic examples."""
-    counts: dict[str, list[int]] = {}
-    for found, is_toxic in zip(examples, toxic):
-        for f in found:
-            counts.setdefault(f, [0, 0])[int(is_toxic)] += 1
+    in_toxic = Counter(f for text, is_toxic in zip(texts, toxic) if is_toxic for f in features_of(text, by_word))
+    names = sorted(f for f, count in in_toxic.items() if count >= 3)
+    in_other = dict.fromkeys(names, 0)
+    for text, is_toxic in zip(texts, toxic):
+        if not is_toxic:
+            for f in features_of(text, by_word) & in_other.keys():
+                in_other[f] += 1
     n = np.array([len(toxic) - toxic.sum(), toxic.sum()], dtype=float)
-    names = [f for f, c in counts.items() if c[1] >= 3]
-    c = np.array([counts[f] for f in names], dtype=float).reshape(-1, 2)
+    c = np.array([(in_other[f], in_toxic[f]) for f in names], dtype=float).reshape(-1, 2)
     together = c.sum(axis=1, keepdims=True) / n.sum()
     present, absent = c * np.log(np.maximum(c, 1e-9) / (n * together)), \
         (n - c) * np.log(np.maximum(n - c, 1e-9) / (n * np.maximum(1 - together, 1e-9)))
@@ -69,14 +74,14 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     nobody = Model({}, np.full(GRADES, 30.0))
     if not toxic.any() or toxic.all():
         return nobody
-    examples = [features_of(text) for text in texts]
-    names = _telling(examples, toxic)
+    by_word = Remembered(word_features)
+    names = _telling(texts, toxic, by_word)
     if not names:
         return nobody
     place = {f: i for i, f in enumerate(names)}
     x = np.zeros((len(texts), len(names)), dtype=np.float32)
-    for row, found in enumerate(examples):
-        x[row, [place[f] for f in found if f in place]] = 1
+    for row, text in enumerate(texts):
+        x[row, [place[f] for f in features_of(text, by_word) & place.keys()]] = 1
     found = x.sum(axis=1)
     cuts = np.quantile(found[toxic], np.arange(1, GRADES) / GRADES)
     grade = np.where(toxic, 1 + np.searchsorted(cuts, found), 0)
