@@ -43,8 +43,8 @@ def _slices(batches):
             yield batch.slice(start, ROWS)
 
 
-class Codec:
-    """Encoder and decoder for one tokenizer file (its JSON text).
+class Encoder:
+    """Encoder for one tokenizer file (its JSON text).
 
     Supported are files of the word-end kind: NFC, lower case, a splitting pattern whose
     matches are the words, byte letters, and ``</w>`` after each word's last letter.
@@ -59,7 +59,6 @@ class Codec:
         if model.get("end_of_word_suffix") != SUFFIX or spec.get("decoder") is not None:
             raise ValueError("only tokenizers with word ends and no decoder of their own are supported")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        names = dict(model["vocab"]) | self.special
         marked = {name: name.removesuffix(SUFFIX) + END if name.endswith(SUFFIX) else name
                   for name in model["vocab"]}
         self.ids = {marked[name]: i for name, i in model["vocab"].items() if name not in self.special}
@@ -82,14 +81,12 @@ class Codec:
         self.by_word = Remembered(self._encode_word)
         self.by_chunk = Remembered(self._encode_chunk)
 
-        # Decoding table: the names of all tokens end to end, each followed by a space, and
-        # where each one starts.
-        size = max(names.values()) + 1
-        texts = [b""] * size
-        for name, i in names.items():
-            texts[i] = name.encode() + b" "
-        self.offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts]))).astype(np.int64)
-        self.names = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    def forget(self) -> None:
+        """Free what was remembered of the texts; the tables of the tokenizer stay."""
+        for remembered in (self.by_word, self.by_chunk):
+            remembered.clear()
+        for remembered in (self.edge, self.compatible, self.shorter):
+            remembered.cache_clear()
 
     def longest(self, rest: str) -> str | None:
         """The longest token that ``rest`` starts with."""
@@ -183,6 +180,20 @@ class Codec:
         self.by_chunk.trim()
         return b"".join(map(self.by_chunk.__getitem__, text.split()))
 
+
+class Decoder:
+    """Decoding table of a tokenizer file: the names of all tokens end to end, each followed
+    by a space, and where each one starts."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        names = dict(spec["model"]["vocab"]) | {t["content"]: t["id"] for t in spec["added_tokens"]}
+        texts = [b""] * (max(names.values()) + 1)
+        for name, i in names.items():
+            texts[i] = name.encode() + b" "
+        self.offsets = np.concatenate(([0], np.cumsum([len(t) for t in texts]))).astype(np.int64)
+        self.names = np.frombuffer(b"".join(texts), dtype=np.uint8)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' names joined by one space, in UTF-8."""
         starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
@@ -190,15 +201,15 @@ class Codec:
         return self.names[shift + np.arange(len(shift))].tobytes()[:-1]
 
 
-_codecs: dict[int, Codec] = {}
+_made: dict[tuple, Encoder | Decoder] = {}
 
 
-def _codec(definition: str) -> Codec:
-    """One codec per Python worker and tokenizer file."""
-    key = hash(definition)
-    if key not in _codecs:
-        _codecs[key] = Codec(definition)
-    return _codecs[key]
+def _once(kind: type, definition: str) -> Encoder | Decoder:
+    """One encoder or decoder per Python worker and tokenizer file."""
+    key = kind.__name__, hash(definition)
+    if key not in _made:
+        _made[key] = kind(definition)
+    return _made[key]
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -218,12 +229,15 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     def run(batches):
         import pyarrow as pa
 
-        codec = _codec(definition.value)
-        for batch in _slices(batches):
-            found = [codec.encode(text or b"") for text in batch.column("text").to_pylist()]
-            offsets = np.cumsum([0] + [len(ids) // 4 for ids in found]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "token_ids"])
+        encoder = _once(Encoder, definition.value)
+        try:
+            for batch in _slices(batches):
+                found = [encoder.encode(text or b"") for text in batch.column("text").to_pylist()]
+                offsets = np.cumsum([0] + [len(ids) // 4 for ids in found]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "token_ids"])
+        finally:
+            encoder.forget()  # Spark keeps the worker for other tasks
 
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")) \
         .mapInArrow(run, "doc_id long, token_ids array<int>")
@@ -237,11 +251,11 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches):
         import pyarrow as pa
 
-        codec = _codec(definition.value)
+        decoder = _once(Decoder, definition.value)
         for batch in _slices(batches):
             lists = batch.column("token_ids")
             ids, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            texts = [codec.decode(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+            texts = [decoder.decode(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), lists, pa.array(texts, pa.binary()).cast(pa.string())],
                 ["doc_id", "token_ids", "decoded"])
