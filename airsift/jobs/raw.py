@@ -21,13 +21,21 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.responses(spark, data_dir)
 
 
+def _set_aside(rows: DataFrame, path: str | None, name: str) -> None:
+    """Append rejected rows to the table at ``path``, by default a new one in the work folder."""
+    rows.write.mode("append").parquet(path or f"{session.work_dir(rows.sparkSession, name)}/rows")
+
+
 def latest_hour_folder(lines: DataFrame):
     """The most recent hour folder of the landing area (the loader's "current hour")."""
     return lines.agg(F.max(hour_folder(F.col("file_path")))).first()[0]
 
 
-def unwrap_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return envelopes.unwrap_envelopes(_responses(spark, data_dir).filter(F.col("http_status") == 200))
+def unwrap_envelopes(spark: SparkSession, data_dir: str, errors_path: str | None = None) -> DataFrame:
+    """Snapshots of the successful responses; bodies that give none by error go to ``errors_path``."""
+    responses = _responses(spark, data_dir).filter(F.col("http_status") == 200)
+    _set_aside(envelopes.envelope_errors(responses), errors_path, "envelope-errors")
+    return envelopes.unwrap_envelopes(responses)
 
 
 def envelope_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +83,26 @@ def coerce_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("pos", F.col("pos").cast("int"))
 
 
-def split_rejects_row_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.split_rejects(_lines(spark, data_dir), cleaning.ROW_POLICY) \
-        .withColumn("pos", F.col("pos").cast("int"))
+def _split_rejects(spark: SparkSession, data_dir: str, policy: str, rejects_path: str | None) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    _set_aside(cleaning.rejects_of(cleaning.record_outcomes(lines, policy)), rejects_path, f"{policy}-rejects")
+    return cleaning.split_rejects(lines, policy).withColumn("pos", F.col("pos").cast("int"))
 
 
-def split_rejects_truncate_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.split_rejects(_lines(spark, data_dir), cleaning.TRUNCATE_POLICY) \
-        .withColumn("pos", F.col("pos").cast("int"))
+def split_rejects_row_policy(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Fate of every record when a bad one costs only itself; rejects go to ``rejects_path``."""
+    return _split_rejects(spark, data_dir, cleaning.ROW_POLICY, rejects_path)
+
+
+def split_rejects_truncate_policy(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Fate of every record when a bad one also costs the rest of its line; rejects go to ``rejects_path``."""
+    return _split_rejects(spark, data_dir, cleaning.TRUNCATE_POLICY, rejects_path)
 
 
-def conform_bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    good, _ = cleaning.conform_bronze(_lines(spark, data_dir))
+def conform_bronze_records(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Records typed as bronze rows; those that don't fit go to ``rejects_path``."""
+    good, rejects = cleaning.conform_bronze(_lines(spark, data_dir))
+    _set_aside(rejects, rejects_path, "schema-rejects")
     return good.withColumn("pos", F.col("pos").cast("int"))
 
 

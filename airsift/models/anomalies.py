@@ -9,6 +9,8 @@ from airsift.schemas import POLLUTANTS
 
 # Scale that makes the median absolute deviation estimate a normal standard deviation.
 MAD_SCALE = 1.4826
+# The same for the mean absolute deviation, used where over half the values are equal.
+MEAN_SCALE = 1.2533
 # Robust z above which a reading is flagged.
 FLAG_AT = 3.5
 
@@ -18,20 +20,25 @@ def anomaly_scores(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     The baseline is the median and the median absolute deviation of the group, each from
     ``percentile_approx`` (a bounded sketch per group, so a station with a tenth of all
-    rows costs no more memory than any other). Baselines are one row per station, hour and
-    pollutant, joined back by key.
+    rows costs no more memory than any other). Where that deviation is zero, the mean one
+    takes its place, so a far value among equal ones is flagged too. Pollutants stay side by
+    side until the end; baselines are one row per station and hour of day.
     """
-    stacked = ", ".join(f"'{p}', {p}" for p in POLLUTANTS)
-    long = readings.selectExpr("station_id", "measured_at", "hour(measured_at) AS hour_of_day",
-                               f"stack({len(POLLUTANTS)}, {stacked}) AS (pollutant, value)") \
-        .filter(F.col("value").isNotNull())
-    key = ["station_id", "hour_of_day", "pollutant"]
-    med = long.groupBy(*key).agg(F.percentile_approx("value", 0.5, accuracy).alias("baseline_median"))
-    with_med = long.join(med, key)
-    mad = with_med.groupBy(*key).agg(
-        F.percentile_approx(F.abs(F.col("value") - F.col("baseline_median")), 0.5, accuracy).alias("baseline_mad"))
-    scored = with_med.join(mad, key)
-    spread = F.col("baseline_mad") * MAD_SCALE
+    key = ["station_id", "hour_of_day"]
+    wide = readings.select("station_id", "measured_at", F.hour("measured_at").alias("hour_of_day"), *POLLUTANTS)
+    medians = wide.groupBy(*key).agg(
+        *[F.percentile_approx(p, 0.5, accuracy).alias(f"{p}_median") for p in POLLUTANTS])
+    centred = wide.join(medians, key)
+    away = {p: F.abs(F.col(p) - F.col(f"{p}_median")) for p in POLLUTANTS}
+    spreads = centred.groupBy(*key).agg(
+        *[F.percentile_approx(away[p], 0.5, accuracy).alias(f"{p}_mad") for p in POLLUTANTS],
+        *[F.avg(away[p]).alias(f"{p}_mean") for p in POLLUTANTS])
+    stacked = ", ".join(f"'{p}', {p}, {p}_median, {p}_mad, {p}_mean" for p in POLLUTANTS)
+    scored = centred.join(spreads, key).selectExpr(
+        "station_id", "measured_at", f"stack({len(POLLUTANTS)}, {stacked}) AS "
+        "(pollutant, value, baseline_median, baseline_mad, mean_away)").filter(F.col("value").isNotNull())
+    spread = F.when(F.col("baseline_mad") > 0, F.col("baseline_mad") * MAD_SCALE) \
+        .otherwise(F.col("mean_away") * MEAN_SCALE)
     score = F.when(spread > 0, F.abs(F.col("value") - F.col("baseline_median")) / spread) \
         .when(F.col("value") == F.col("baseline_median"), F.lit(0.0))
     return scored.select("station_id", "measured_at", "pollutant", "value", "baseline_median", "baseline_mad",

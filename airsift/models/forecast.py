@@ -21,12 +21,15 @@ def hourly_no2(readings: DataFrame) -> DataFrame:
 
 
 def lagged(series: DataFrame) -> DataFrame:
-    """Each station-hour with the means of the lag hours (NULL where an hour has no data).
+    """The hour after each station-hour, with its own mean and those of the lag hours (NULL
+    where an hour has no data, as in the hour after a station's last reading).
 
     Lags are equi-joins on (station, hour - k), so gaps in a series never shift values, and
     the series (stations x hours) is small next to the readings.
     """
-    out = series.withColumn("hour_of_day", F.hour("hour_start").cast("double"))
+    following = series.select("station_id", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"))
+    out = following.join(series, ["station_id", "hour_start"], "left") \
+        .withColumn("hour_of_day", F.hour("hour_start").cast("double"))
     for k in LAGS:
         shifted = series.select("station_id", (F.col("hour_start") + F.expr(f"INTERVAL {k} HOURS")).alias("hour_start"),
                                 F.col("no2").alias(f"lag_{k}"))
@@ -38,8 +41,8 @@ def no2_forecast(readings: DataFrame, split_at: datetime, seed: int = 7) -> Data
     """Forecast each station-hour from ``split_at`` on with a model fitted on earlier hours.
 
     Returns station_id, hour_start (the forecast hour), predicted_no2, actual_no2 and
-    last_hour_no2 (the persistence forecast, for comparison). Hours with no reading in the
-    previous hour are not forecast.
+    last_hour_no2 (the persistence forecast, for comparison). Every hour that follows one with
+    readings is forecast; ``actual_no2`` is NULL where nothing was read yet.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
@@ -51,7 +54,7 @@ def no2_forecast(readings: DataFrame, split_at: datetime, seed: int = 7) -> Data
     data = VectorAssembler(inputCols=feats, outputCol="features").transform(data)
     cut = calendar.utc(split_at)
     model = GBTRegressor(labelCol="no2", featuresCol="features", maxIter=40, maxDepth=4, seed=seed) \
-        .fit(data.filter(F.col("hour_start") < cut))
+        .fit(data.filter((F.col("hour_start") < cut) & F.col("no2").isNotNull()))
     scored = model.transform(data.filter(F.col("hour_start") >= cut))
     return scored.select("station_id", "hour_start", F.col("prediction").alias("predicted_no2"),
                          F.col("no2").alias("actual_no2"), F.col("lag_1").alias("last_hour_no2"))

@@ -80,6 +80,10 @@ def test_no2_forecast_beats_persistence(spark, folder):
                 F.avg(F.abs(F.col("actual_no2") - F.col("last_hour_no2"))).alias("persistence")).first()
     assert row.model < row.persistence
     assert f.agg(F.min("hour_start")).first()[0] >= datetime(2026, 1, 20)
+    # The hour after a station's last reading is forecast too.
+    last = f.groupBy("station_id").agg(F.max_by("actual_no2", "hour_start").alias("actual"),
+                                       F.max_by("predicted_no2", "hour_start").alias("predicted"))
+    assert last.filter("actual IS NOT NULL OR predicted IS NULL").isEmpty()
 
 
 def test_anomaly_scores_flag_far_values(spark, folder):
@@ -87,3 +91,14 @@ def test_anomaly_scores_flag_far_values(spark, folder):
     flagged = a.filter("anomalous").agg(F.min("score")).first()[0]
     assert flagged is None or flagged > 3.5
     assert a.filter(F.col("score") < 0).count() == 0
+
+
+def test_a_far_value_among_equal_ones_is_flagged(spark):
+    from airsift.models.anomalies import anomaly_scores
+
+    rows = spark.range(20).selectExpr(
+        "1L AS station_id", "timestamp'2026-01-01 08:00:00' + make_interval(0, 0, 0, int(id)) AS measured_at",
+        "CASE WHEN id = 7 THEN 90D ELSE 10D END AS no2",
+        *[f"CAST(NULL AS DOUBLE) AS {p}" for p in ("so2", "o3", "co", "pm10", "pm25")])
+    found = anomaly_scores(rows).collect()
+    assert len(found) == 20 and [r.value for r in found if r.anomalous] == [90.0]

@@ -131,3 +131,42 @@ def test_slices_and_cursors_do_not_depend_on_the_local_zone(spark, madrid_clock)
     assert I.high_water_mark(rows, "measured_at") == datetime(2025, 12, 31, 22, 30)
     assert I.day_lookback(rows, date(2026, 1, 1)).count() == 2
     assert I.after_last_reading(rows, datetime(2025, 12, 31)).count() == 1
+
+
+def test_jobs_write_what_they_reject(spark, tmp_path, sf0001):
+    from airsift.jobs import raw
+
+    for job in (raw.split_rejects_row_policy, raw.split_rejects_truncate_policy):
+        path = str(tmp_path / job.__name__)
+        fates = job(spark, sf0001, path)
+        columns = ["file_path", "line_no", "pos", "reason"]
+        written = spark.read.parquet(path)
+        assert rows_of(written.select(columns)) == rows_of(fates.filter("not kept").select(columns))
+        assert written.filter("raw_text IS NULL").isEmpty()
+    raw.conform_bronze_records(spark, sf0001, str(tmp_path / "schema"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "schema"))) == rows_of(raw.quarantined_records(spark, sf0001))
+    raw.unwrap_envelopes(spark, sf0001, str(tmp_path / "errors"))
+    errors = raw.envelope_errors(spark, sf0001).filter("reason <> 'http_status'")
+    assert rows_of(spark.read.parquet(str(tmp_path / "errors"))) == rows_of(errors)
+
+
+def test_a_load_can_stop_at_a_lines_first_error(spark, tmp_path):
+    from airsift.operators import cleaning
+
+    line = '[{"objectid": 1}, {"objectid": "x"}, {"objectid": 3}]'
+    lines = spark.createDataFrame([("raw/a.json", 1, line)], "file_path string, line_no int, line string")
+    for policy, loaded in ((cleaning.ROW_POLICY, [1, 3]), (cleaning.TRUNCATE_POLICY, [1])):
+        path = str(tmp_path / policy)
+        B.create_bronze(spark, path)
+        L.load_lines(lines, path, f"{path}-rejects", policy=policy)
+        assert sorted(r.objectid for r in B.read_bronze(spark, path).collect()) == loaded
+
+
+def test_a_batch_joins_the_bronze_rows(spark, sf0001):
+    from airsift.jobs import loading, raw
+    from airsift.schemas import BRONZE_COLUMNS
+    from airsift.sources import tables
+
+    batch = raw.conform_bronze_records(spark, sf0001).select(*BRONZE_COLUMNS)
+    expected = rows_of(tables.bronze(spark, sf0001).select(*BRONZE_COLUMNS)) + rows_of(batch)
+    assert rows_of(loading.append_bronze_batch(spark, sf0001)) == expected
