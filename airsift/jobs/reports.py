@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airsift import session
 from airsift.operators import profiling, quality, rollups
@@ -136,11 +137,17 @@ def station_daily_exceedances(spark: SparkSession, data_dir: str, city: str = R.
     return exceedances.daily_exceedances(rollups.daily_rollup(_silver(spark, data_dir, city)))
 
 
-def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of hours without readings between each station's readings (sensor outages)."""
+def _plausible(readings: DataFrame, start: str, end: str) -> DataFrame:
+    """Readings stamped from ``start`` to ``end``; a clock reset or set ahead falls outside."""
+    return readings.filter(F.col("measured_at").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
+
+
+def reading_gaps(spark: SparkSession, data_dir: str, start: str = PLAUSIBLE_FROM, end: str = PLAUSIBLE_TO) -> DataFrame:
+    """Runs of hours without readings between each station's readings (sensor outages), by
+    readings stamped from ``start`` to ``end``."""
     from airsift.operators import exceedances
 
-    return exceedances.reading_gaps(_silver(spark, data_dir))
+    return exceedances.reading_gaps(_plausible(_silver(spark, data_dir), start, end))
 
 
 def weekly_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +171,10 @@ def monthly_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return exceedances.monthly_station_summary(_silver(spark, data_dir))
 
 
-def station_rank_by_exposure(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Top stations per month by days above the daily PM2.5 guideline (hotspot report)."""
+def station_rank_by_exposure(spark: SparkSession, data_dir: str, top: int = 5, start: str = PLAUSIBLE_FROM,
+                             end: str = PLAUSIBLE_TO) -> DataFrame:
+    """Top stations per month by days above the daily PM2.5 guideline (hotspot report), by
+    readings stamped from ``start`` to ``end``."""
     from airsift.operators import exceedances
 
-    return exceedances.exposure_ranking(_silver(spark, data_dir), top)
+    return exceedances.exposure_ranking(_plausible(_silver(spark, data_dir), start, end), top)

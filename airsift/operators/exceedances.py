@@ -45,9 +45,11 @@ SELECT * FROM (
   SELECT station_id, station_name, day, 'no2', avg_no2, 25.0::DOUBLE FROM d)
 WHERE daily_mean > limit_value"""
 
-READING_GAPS_SQL = f"""
+def reading_gaps_sql(start: str, end: str) -> str:
+    return f"""
 WITH h AS (SELECT DISTINCT station_id, date_trunc('hour', measured_at AT TIME ZONE 'UTC') AS hour
-  FROM ({rollups.NORMALIZE_READINGS_SQL}) s),
+  FROM ({rollups.NORMALIZE_READINGS_SQL}) s
+  WHERE measured_at BETWEEN TIMESTAMPTZ '{start}+00' AND TIMESTAMPTZ '{end}+00'),
 p AS (SELECT station_id, hour, lag(hour) OVER (PARTITION BY station_id ORDER BY hour) AS prev FROM h)
 SELECT station_id, (prev + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS gap_start,
   (hour - INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS gap_end,
@@ -207,11 +209,12 @@ def exposure_ranking(readings: DataFrame, top: int = 5, limit: float = 15.0) ->
         .select("month", F.col("rank").cast("int").alias("rank"), "station_id", "days_over")
 
 
-EXPOSURE_RANKING_SQL = f"""
+def exposure_ranking_sql(start: str, end: str) -> str:
+    return f"""
 WITH s AS ({rollups.NORMALIZE_READINGS_SQL}),
 d AS (SELECT station_id, CAST(measured_at AT TIME ZONE 'UTC' AS DATE) AS day,
     sum(CAST(round(CAST(pm25 AS DECIMAL(18,6)) * 1000000) AS HUGEINT)) AS s_pm25, count(pm25) AS n_pm25
-  FROM s GROUP BY 1, 2),
+  FROM s WHERE measured_at BETWEEN TIMESTAMPTZ '{start}+00' AND TIMESTAMPTZ '{end}+00' GROUP BY 1, 2),
 m AS (SELECT station_id, CAST(date_trunc('month', day) AS DATE) AS month,
     count_if({_round_half_away_sql('s_pm25', 'n_pm25')} > 15.0) AS days_over FROM d GROUP BY 1, 2),
 r AS (SELECT *, rank() OVER (PARTITION BY month ORDER BY days_over DESC) AS rank FROM m)

@@ -57,11 +57,11 @@ CASES = [
     (marts.upsert_weekly_mart, marts.UPSERT_WEEKLY_MART_SQL),
     (marts.build_gold_marts_full, marts.BUILD_GOLD_MARTS_FULL_SQL),
     (reports.station_daily_exceedances, exceedances.DAILY_EXCEEDANCES_SQL),
-    (reports.reading_gaps, exceedances.READING_GAPS_SQL),
+    (reports.reading_gaps, exceedances.reading_gaps_sql(reports.PLAUSIBLE_FROM, reports.PLAUSIBLE_TO)),
     (reports.weekly_band_trend, exceedances.WEEKLY_BAND_TREND_SQL),
     (reports.pollutant_gaps, exceedances.POLLUTANT_GAPS_SQL),
     (reports.monthly_station_summary, exceedances.MONTHLY_STATION_SUMMARY_SQL),
-    (reports.station_rank_by_exposure, exceedances.EXPOSURE_RANKING_SQL),
+    (reports.station_rank_by_exposure, exceedances.exposure_ranking_sql(reports.PLAUSIBLE_FROM, reports.PLAUSIBLE_TO)),
 ]
 
 
