@@ -55,10 +55,6 @@ def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
 
 
-def shift_days(d: Column, n: int) -> Column:
-    return F.date_add(d, n)
-
-
 def utc(value: date | datetime) -> Column:
     """The instant of a datetime, or of a date's midnight, as a literal.
 

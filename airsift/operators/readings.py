@@ -33,11 +33,6 @@ SILVER_RENAMES = {
 }
 
 
-def drop_untimed(df: DataFrame, column: str = "measured_at") -> DataFrame:
-    """Drop rows without a measurement time."""
-    return df.filter(F.col(column).isNotNull())
-
-
 def normalize_readings(bronze: DataFrame, city: str | None = DEFAULT_CITY) -> DataFrame:
     """Silver readings: renamed, city added, coordinates extracted, untimed rows dropped.
 
