@@ -117,6 +117,15 @@ def hourly_partials(readings: DataFrame) -> DataFrame:
     return keyed.groupBy("hour_start", "city", "station_id", "station_name").agg(*aggs)
 
 
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """One row per group from partials of several batches of readings."""
+    aggs = [F.sum("rows").alias("rows")]
+    for p in POLLUTANTS:
+        aggs += [F.sum(f"s_{p}").cast("decimal(28,6)").alias(f"s_{p}"), F.sum(f"n_{p}").alias(f"n_{p}"),
+                 F.max(f"mx_{p}").alias(f"mx_{p}"), F.min(f"mn_{p}").alias(f"mn_{p}")]
+    return partials.groupBy("hour_start", "city", "station_id", "station_name").agg(*aggs)
+
+
 def _mean_of_partials(p: str):
     return F.round(F.sum(f"s_{p}") / F.sum(f"n_{p}"), 2).cast("double")
 

@@ -95,4 +95,5 @@ MART_TYPES = {
               "station_name string, city string, avg_no2 double, avg_pm10 double, avg_pm25 double, avg_so2 double, "
               "avg_o3 double, avg_co double, max_pm25 double, max_pm10 double, max_no2 double, min_pm25 double, "
               "min_pm10 double, min_no2 double, reading_count bigint, days_with_data bigint, week_band string",
+    "pm25_alerts": "station_id bigint, measured_at timestamp, pm25 double, copies bigint",
 }

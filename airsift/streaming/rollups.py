@@ -1,15 +1,14 @@
 """Streams over bronze: hourly and daily statistics kept current, and PM2.5 alerts.
 
-Aggregations keep exact partial state (decimal sums, counts, extremes) in the state
-store and emit, per batch, only the groups that changed ("update" mode). The sink
-replaces those groups' rows in a date-partitioned table, rewriting only the partitions
-they fall in. No watermark is set, because a late reading must still update its hour;
-the state holds one entry per group (stations x hours), which the time span bounds.
+Each batch is reduced to exact partial results (decimal sums, counts, extremes), which are
+filed by date and batch beside the target table. The dates that a batch touches are then
+finished anew from their partials and replace those partitions. So a late reading still
+updates its hour, a replayed batch replaces its own share, and no state is held in memory.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from airsift.functions import bands
 from airsift.operators import readings as R
 from airsift.operators import rollups
 from airsift.schemas import BRONZE_SCHEMA
+from airsift.sources import bronze as B
 from airsift.sources import marts as M
 
 # Alerts table: one row per reading whose PM2.5 reaches the hazardous band.
@@ -33,41 +33,51 @@ def bronze_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
             .parquet(source_dir))
 
 
-def _upsert_sink(gold_root: str, spec: M.MartSpec):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        M.upsert_mart(batch, gold_root, spec)
-    return sink
-
-
-# State kept in RocksDB on local disk (checkpointed to the shared folder), not on the heap.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+def _start(spark: SparkSession, source_dir: str, gold_root: str, spec: M.MartSpec, checkpoint: str,
+           partial: Callable[[DataFrame], DataFrame], finish: Callable[[DataFrame], DataFrame], time_column: str,
+           max_files_per_trigger: int, available_now: bool) -> StreamingQuery:
+    """Start a stream that keeps the table ``spec`` equal to ``finish(partial(rows))`` over all rows
+    read so far; ``time_column`` of the partials gives the date they are filed under."""
+    session.prepare(spark)
+    stored = f"{M.mart_path(gold_root, spec.name)}_partials"
 
-def _start(df: DataFrame, gold_root: str, spec: M.MartSpec, checkpoint: str, available_now: bool):
-    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    w = (df.writeStream.outputMode("update").foreachBatch(_upsert_sink(gold_root, spec))
-         .option("checkpointLocation", checkpoint))
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        partials = partial(batch).withColumn("partial_date", F.to_date(time_column)) \
+            .withColumn(B.BATCH, F.lit(batch_id)).persist()
+        try:
+            dates = [r[0] for r in partials.select("partial_date").distinct().collect()]
+            if not dates:
+                return
+            partials.hint("rebalance", "partial_date").write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("partial_date", B.BATCH).parquet(stored)
+            touched = batch.sparkSession.read.schema(partials.schema).parquet(stored) \
+                .filter(F.col("partial_date").isin(dates))
+            M.write_mart(finish(touched), gold_root, spec, "overwrite_partitions")
+        finally:
+            partials.unpersist()
+
+    writer = bronze_stream(spark, source_dir, max_files_per_trigger).writeStream \
+        .foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_hourly_rollup(spark: SparkSession, source_dir: str, gold_root: str, checkpoint: str,
                         city: str = R.DEFAULT_CITY, max_files_per_trigger: int = 1000,
                         available_now: bool = True) -> StreamingQuery:
     """Keep the hourly table equal to ``hourly_rollup`` over every bronze row read so far."""
-    session.prepare(spark)
-    silver = R.normalize_readings(bronze_stream(spark, source_dir, max_files_per_trigger), city)
-    spec = replace(M.MARTS["hourly"], keys=("hour_start", "city", "station_id", "station_name"))
-    return _start(rollups.hourly_rollup(silver), gold_root, spec, checkpoint, available_now)
+    return _start(spark, source_dir, gold_root, M.MARTS["hourly"], checkpoint,
+                  lambda rows: rollups.hourly_partials(R.normalize_readings(rows, city)),
+                  lambda partials: rollups.hourly_from_partials(rollups.merged_partials(partials)),
+                  "hour_start", max_files_per_trigger, available_now)
 
 
 def start_daily_upsert(spark: SparkSession, source_dir: str, gold_root: str, checkpoint: str,
                        city: str = R.DEFAULT_CITY, max_files_per_trigger: int = 1000,
                        available_now: bool = True) -> StreamingQuery:
     """Keep the daily table equal to ``daily_rollup`` over every bronze row read so far."""
-    session.prepare(spark)
-    silver = R.normalize_readings(bronze_stream(spark, source_dir, max_files_per_trigger), city)
-    spec = replace(M.MARTS["daily"], keys=("day", "city", "station_id", "station_name"))
-    return _start(rollups.daily_rollup(silver), gold_root, spec, checkpoint, available_now)
+    return _start(spark, source_dir, gold_root, M.MARTS["daily"], checkpoint,
+                  lambda rows: rollups.hourly_partials(R.normalize_readings(rows, city)),
+                  rollups.daily_from_partials, "hour_start", max_files_per_trigger, available_now)
 
 
 def pm25_alerts(bronze: DataFrame) -> DataFrame:
@@ -80,9 +90,10 @@ def pm25_alerts(bronze: DataFrame) -> DataFrame:
 def start_pm25_alerts(spark: SparkSession, source_dir: str, gold_root: str, checkpoint: str,
                       max_files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Maintain the alerts table: each hazardous reading once, with its peak and copy count."""
-    session.prepare(spark)
-    alerts = pm25_alerts(bronze_stream(spark, source_dir, max_files_per_trigger))
-    return _start(alerts, gold_root, ALERTS, checkpoint, available_now)
+    return _start(spark, source_dir, gold_root, ALERTS, checkpoint, pm25_alerts,
+                  lambda alerts: alerts.groupBy("station_id", "measured_at").agg(
+                      F.max("pm25").alias("pm25"), F.sum("copies").alias("copies")),
+                  "measured_at", max_files_per_trigger, available_now)
 
 
 PM25_ALERTS_SQL = f"""
