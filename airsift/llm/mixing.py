@@ -2,12 +2,15 @@
 
 Every document draws an exponential key divided by its quality weight; the smallest keys
 come first. A source's target is met by complete passes over it and then by the documents
-with the smallest keys up to the words that are left. Running sums are taken per key range
-and carried over, so one source may hold any share of the rows.
+with the smallest keys up to the words that are left; a document longer than these is passed
+over. Running sums are taken per key range and carried over, so one source may hold any share
+of the rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ WEIGHTS = (3, 1, 2)
 SHARE, PASSES = 1.5, 2
 # Rows that one task sorts, on average.
 ROWS_PER_RANGE = 10_000
+# Documents of a source in the order in which they are taken.
+ORDER = ("key", "doc_id", "size", "row")
 
 
 def quality_weight(text: Column, size: Column) -> Column:
@@ -88,17 +93,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     ranged = _with_source(drawn, plan).withColumn(
         "range", F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges")))
-    in_order = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranged.groupBy("source", "range").agg(F.sum("size").alias("words")) \
-        .select(F.col("source").alias("s"), F.col("range").alias("r"),
-                F.coalesce(F.sum("words").over(in_order), F.lit(0)).alias("start"))
-    to_here = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", "row") \
-        .rowsBetween(Window.unboundedPreceding, 0)
+    steps = _steps(ranged, plan.select("source", F.col("left").alias("gap")))
+    within = F.exists("steps", lambda s: (F.col("size") <= s["gap"]) & (F.struct(*ORDER) <= s["cut"]))
     summed = session.saved(
-        ranged.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
-        .withColumn("first", F.col("start") + F.sum("size").over(to_here) <= F.col("left"))
+        _with_source(ranged, steps, "left").withColumn("first", F.coalesce(within, F.lit(False)))
         .select("doc_id", "source", "size", "key", "row", "source_size", "target", "whole", "left", "first"),
-        "running-sums")
+        "first-documents")
 
     gaps = summed.groupBy("source").agg(
         (F.first("left") - F.coalesce(F.sum(F.when(F.col("first"), F.col("size"))), F.lit(0))).alias("gap"))
@@ -111,6 +111,42 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
                           .cast("long"))).alias("taken"))
 
 
+def _steps(ranged: DataFrame, gaps: DataFrame) -> DataFrame:
+    """``source, steps``: a document is taken if it is no longer than the ``gap`` of one of its
+    source's steps and not after that step's ``cut``.
+
+    That is the same as going through a source in order and taking all that still fits. A
+    step goes on to the first document that doesn't; the next one leaves out all that are
+    longer than the words still left.
+    """
+    before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    to_here = Window.partitionBy("source", "range").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    documents = ranged.select("source", "range", "size", F.struct(*ORDER).alias("order")).filter("size > 0")
+    state = gaps.withColumn("cut", F.lit(None).cast(documents.schema["order"].dataType))
+    done = []
+    while True:
+        fitting = _with_source(documents, state).filter(
+            (F.col("size") <= F.col("gap")) & (F.col("cut").isNull() | (F.col("order") > F.col("cut"))))
+        ranges = session.saved(
+            fitting.groupBy("source", "range", "gap").agg(F.sum("size").alias("words"), F.max("order").alias("last"))
+            .withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0))), "range-sums")
+        if ranges.isEmpty():
+            break
+        over = F.col("start") + F.col("words") > F.col("gap")
+        split = ranges.filter(over & (F.col("start") < F.col("gap"))) \
+            .select(F.col("source").alias("s"), F.col("range").alias("r"), "start")
+        inside = fitting.join(split, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r"))) \
+            .withColumn("sum", F.col("start") + F.sum("size").over(to_here)).filter("sum <= gap")
+        step = ranges.filter(~over).select("source", "gap", F.col("last").alias("cut"), (F.col("start") + F.col("words")).alias("sum")) \
+            .union(inside.select("source", "gap", F.col("order").alias("cut"), "sum")) \
+            .groupBy("source", "gap").agg(F.max("cut").alias("cut"), F.max("sum").alias("sum"))
+        step = session.saved(step, "steps")
+        done.append(step.select("source", "gap", "cut"))
+        state = step.select("source", (F.col("gap") - F.col("sum")).alias("gap"), "cut")
+    taken = reduce(DataFrame.union, done, state.limit(0))
+    return taken.groupBy("source").agg(F.collect_list(F.struct("gap", "cut")).alias("steps"))
+
+
 def _with_source(rows: DataFrame, by_source: DataFrame, how: str = "inner") -> DataFrame:
     """Join on the source, null meeting null."""
     named = by_source.withColumnRenamed("source", "its_source")
