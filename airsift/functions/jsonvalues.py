@@ -22,43 +22,20 @@ ISO_DATETIME_TEXT = (
 )
 
 
-# A JSON string literal (possessive, so long strings do not recurse).
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-# A whole text that is one JSON scalar.
-_SCALAR_TEXT = (r'^\s*(?:' + _STRING_LITERAL + r'|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)\s*$')
+# Closes the array that a text is wrapped in for parsing; no real text holds it after a comma.
+_END = "\u241fend-of-text"
 
 
-def single_value(text: Column) -> Column:
-    """Whether ``text`` holds nothing after its first JSON value but white space.
+def parse(text: Column) -> Column:
+    """Parse JSON text into a VARIANT; NULL for text that is not exactly one JSON value.
 
-    Spark's JSON parser stops after the first complete value, so ``"a": 1}`` would parse
-    as the string ``"a"``. A scalar text must be exactly one token; a container text must
-    open at its start, close at its end, and its brackets (outside string literals) must
-    return to depth zero only at the last one.
+    Spark's JSON parser stops after the first complete value, so ``"a": 1}`` would parse as
+    the string ``"a"``. The text is therefore parsed as the first of two array elements,
+    the second being a mark: only a single, complete value leaves the mark in second place.
     """
-    skeleton = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
-    chars = F.split(skeleton, "")
-    init = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("started"), F.lit(False).alias("bad"))
-
-    def step(acc, c):
-        opening = (c == "{") | (c == "[")
-        return F.struct(
-            (acc["depth"] + F.when(opening, 1).otherwise(-1)).alias("depth"),
-            F.lit(True).alias("started"),
-            (acc["bad"] | (acc["started"] & (acc["depth"] <= 0))).alias("bad"),
-        )
-
-    walk_ok = F.aggregate(F.filter(chars, lambda c: c != ""), init, step,
-                          lambda acc: ~acc["bad"] & (acc["depth"] == 0))
-    # One pair of brackets (a flat object or array) needs no walk.
-    balanced = F.when(F.length(skeleton) == 2, F.lit(True)).otherwise(walk_ok)
-    container = text.rlike(r"^\s*[\[{]") & text.rlike(r"[\]}]\s*$") & balanced
-    return text.rlike(_SCALAR_TEXT) | container
-
-
-def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL for text that is not exactly one JSON value."""
-    return F.when(single_value(text), F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]'))).try_cast("array<variant>")
+    whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == _END)
+    return F.when(whole, F.get(pair, F.lit(0)))
 
 
 def field(v: Column, key: str) -> Column:
@@ -99,13 +76,9 @@ def coerce_integer(v: Column) -> Column:
     Integers stay, numbers truncate toward zero, booleans give 1 or 0, and text of an
     optional sign and digits (surrounding spaces allowed) is read as an integer.
     """
-    k = kind(v)
-    as_long = F.try_variant_get(v, "$", "bigint")
     text = F.try_variant_get(v, "$", "string")
-    return (
-        F.when(k.isin("NUMBER", "BOOLEAN"), as_long)
-        .when((k == "STRING") & text.rlike(INTEGER_TEXT), F.trim(text).try_cast("bigint"))
-    )
+    from_text = F.when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("bigint"))
+    return F.when(F.schema_of_variant(v) == "STRING", from_text).otherwise(F.try_variant_get(v, "$", "bigint"))
 
 
 def text_value(v: Column) -> Column:

@@ -34,8 +34,9 @@ def latest_hour_folder(lines: DataFrame):
 def unwrap_envelopes(spark: SparkSession, data_dir: str, errors_path: str | None = None) -> DataFrame:
     """Snapshots of the successful responses; bodies that give none by error go to ``errors_path``."""
     responses = _responses(spark, data_dir).filter(F.col("http_status") == 200)
-    _set_aside(envelopes.envelope_errors(responses), errors_path, "envelope-errors")
-    return envelopes.unwrap_envelopes(responses)
+    sorted_out = session.saved(envelopes.sorted_responses(responses), "envelopes")
+    _set_aside(envelopes.errors_of(sorted_out), errors_path, "envelope-errors")
+    return sorted_out.filter(F.col("outcome") == "snapshot").select(*envelopes.SNAPSHOT_COLUMNS)
 
 
 def envelope_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +85,13 @@ def coerce_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_rejects(spark: SparkSession, data_dir: str, policy: str, rejects_path: str | None) -> DataFrame:
-    lines = _lines(spark, data_dir)
-    _set_aside(cleaning.rejects_of(cleaning.record_outcomes(lines, policy)), rejects_path, f"{policy}-rejects")
-    return cleaning.split_rejects(lines, policy).withColumn("pos", F.col("pos").cast("int"))
+    outcomes = cleaning.record_outcomes(_lines(spark, data_dir), policy)
+    text = F.when(~F.col("kept"), cleaning.raw_text(outcomes)).alias("raw_text")
+    fates = session.saved(outcomes.select("file_path", "line_no", F.col("pos").cast("int"), "station_id", "kept",
+                                          "reason", text), f"{policy}-fates")
+    _set_aside(fates.filter("NOT kept").select("file_path", "line_no", "pos", "reason", "raw_text"),
+               rejects_path, f"{policy}-rejects")
+    return fates.drop("raw_text")
 
 
 def split_rejects_row_policy(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
@@ -101,7 +106,8 @@ def split_rejects_truncate_policy(spark: SparkSession, data_dir: str, rejects_pa
 
 def conform_bronze_records(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Records typed as bronze rows; those that don't fit go to ``rejects_path``."""
-    good, rejects = cleaning.conform_bronze(_lines(spark, data_dir))
+    outcomes = session.saved(cleaning.typed_outcomes(_lines(spark, data_dir)), "conform")
+    good, rejects = cleaning.split_typed(outcomes)
     _set_aside(rejects, rejects_path, "schema-rejects")
     return good.withColumn("pos", F.col("pos").cast("int"))
 

@@ -27,6 +27,7 @@ AFTER_ERROR = "after_error"
 ROW_POLICY = "row"
 TRUNCATE_POLICY = "truncate"
 
+# A line's records; a line that is not JSON is one item without a value.
 _ITEMS = "coalesce(try_cast(_v AS array<variant>), array(_v))"
 
 
@@ -37,16 +38,20 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 def explode_records(lines: DataFrame) -> DataFrame:
     """One row per record of every parsable line: file_path, line_no, pos, record (VARIANT)."""
-    parsed = parsed_lines(lines).filter(F.col("_v").isNotNull())
-    return parsed.select("file_path", "line_no", F.posexplode(F.expr(_ITEMS)).alias("pos", "record"))
+    items = F.expr(f"CASE WHEN _v IS NOT NULL THEN {_ITEMS} END")
+    return parsed_lines(lines).select("file_path", "line_no", F.posexplode(items).alias("pos", "record"))
 
 
-def record_error(record: Column) -> Column:
-    """The loader's verdict on one record: not_an_object, bad_objectid, or NULL when it passes."""
+def record_error(record: Column, station_id: Column | None = None) -> Column:
+    """The loader's verdict on one record: not_an_object, bad_objectid, or NULL when it passes.
+
+    ``station_id`` is the record's converted id, if it is known already.
+    """
     oid = J.field(record, "objectid")
+    converted = J.coerce_integer(oid) if station_id is None else station_id
     return (
         F.when(~J.is_object(record), F.lit(NOT_AN_OBJECT))
-        .when(oid.isNotNull() & J.coerce_integer(oid).isNull(), F.lit(BAD_OBJECTID))
+        .when(converted.isNull() & oid.isNotNull(), F.lit(BAD_OBJECTID))
     )
 
 
@@ -78,43 +83,37 @@ def stringify_geometry(records: DataFrame) -> DataFrame:
 def record_outcomes(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple = ()) -> DataFrame:
     """Every record and every unparsable line with its fate under an error policy.
 
-    Columns: file_path, line_no, pos, record (VARIANT, NULL for a bad line), line,
-    kept, reason, station_id. Under the row policy only the erring items are rejected.
-    Under the truncate policy (a loader that stops at a line's first error), the first
-    erring record of a line is rejected with its reason and every later record of the
+    Columns: file_path, line_no, pos, record (VARIANT, NULL for a bad line), line (of a bad
+    line only), kept, reason, station_id. Under the row policy only the erring items are
+    rejected. Under the truncate policy (a loader that stops at a line's first error), the
+    first erring record of a line is rejected with its reason and every later record of the
     line is lost with reason ``after_error``. Line columns named in ``carry`` pass through.
     """
     if policy not in (ROW_POLICY, TRUNCATE_POLICY):
         raise ValueError(f"unknown error policy {policy!r}")
     parsed = parsed_lines(lines)
-    items = F.expr(_ITEMS)
-    good = parsed.filter(F.col("_v").isNotNull())
+    record, pos = F.col("record"), F.col("pos")
     if policy == ROW_POLICY:
         # Each record's verdict is its own: explode first, then test each row in generated code.
-        exploded = good.select("file_path", "line_no", "line", *carry,
-                               F.posexplode(items).alias("pos", "record"))
-        reason = record_error(F.col("record"))
+        judged = parsed.select("file_path", "line_no", "line", *carry, F.posexplode(F.expr(_ITEMS)).alias("pos", "record"))
+        verdict = record_error(record, F.col("station_id"))
     else:
         # The first erring record of a line is found inside the line's array, before exploding.
-        verdicts = F.transform(items, record_error)
-        first_bad = F.array_position(F.transform(verdicts, lambda v: v.isNotNull()), True)
-        first_bad = F.when(first_bad > 0, first_bad - 1)
-        exploded = good.select("file_path", "line_no", "line", *carry, first_bad.alias("_first_bad"),
-                               F.posexplode(F.arrays_zip(items.alias("record"), verdicts.alias("err")))
-                               .alias("pos", "_it")).select("*", F.col("_it.record").alias("record"))
-        fb = F.col("_first_bad")
-        reason = F.when(fb.isNotNull() & (F.col("pos") > fb), F.lit(AFTER_ERROR)).otherwise(F.col("_it.err"))
-    judged = exploded.withColumn("reason", reason)
+        items = parsed.withColumn("_items", F.expr(_ITEMS)).withColumn("_errors", F.transform("_items", lambda r: record_error(r)))
+        first = F.array_position(F.transform("_errors", lambda e: e.isNotNull()), True) - 1
+        judged = items.select("file_path", "line_no", "line", *carry, first.alias("_first"),
+                              F.posexplode(F.arrays_zip("_items", "_errors")).alias("pos", "_item")) \
+            .withColumn("record", F.col("_item._items"))
+        after = (F.col("_first") >= 0) & (pos > F.col("_first"))
+        verdict = F.when(after, F.lit(AFTER_ERROR)).otherwise(F.col("_item._errors"))
+    bad_line = record.isNull()
+    judged = judged.withColumn("station_id", J.coerce_integer(J.field(record, "objectid"))) \
+        .withColumn("reason", F.when(bad_line, F.lit(UNPARSABLE_LINE)).otherwise(verdict))
     kept = F.col("reason").isNull()
-    sid, _ = station_id_status(F.col("record"))
-    records = judged.select(
-        "file_path", "line_no", "pos", "record", "line", *carry,
-        kept.alias("kept"), "reason", F.when(kept, sid).alias("station_id"))
-    bad_lines = parsed.filter(F.col("_v").isNull()).select(
-        "file_path", "line_no", F.lit(-1).alias("pos"), F.lit(None).cast("variant").alias("record"), "line", *carry,
-        F.lit(False).alias("kept"), F.lit(UNPARSABLE_LINE).alias("reason"),
-        F.lit(None).cast("bigint").alias("station_id"))
-    return records.unionByName(bad_lines)
+    return judged.select(
+        "file_path", "line_no", F.when(bad_line, -1).otherwise(pos).alias("pos"), "record",
+        F.when(bad_line, F.col("line")).alias("line"), *carry, kept.alias("kept"), "reason",
+        F.when(kept, F.col("station_id")).alias("station_id"))
 
 
 def split_rejects(lines: DataFrame, policy: str = ROW_POLICY) -> DataFrame:
@@ -122,25 +121,33 @@ def split_rejects(lines: DataFrame, policy: str = ROW_POLICY) -> DataFrame:
     return record_outcomes(lines, policy).select("file_path", "line_no", "pos", "station_id", "kept", "reason")
 
 
-# JSON kind each typed bronze field must have (JSON null is always allowed).
-_EXPECTED_KIND = {**{n: "STRING" for n in BRONZE_TEXT_FIELDS}, **{n: "NUMBER" for n in POLLUTANTS},
-                  "fecha_carg": "STRING"}
-# All fields' kinds joined in this order must match: each is its kind, JSON null or absent.
-_KINDS_PATTERN = "^" + r"\|".join(f"(?:{k}|NULL|ABSENT)" for k in _EXPECTED_KIND.values()) + "$"
+def raw_text(outcomes: DataFrame) -> Column:
+    """What was rejected: the line of a line-level reject, else the record's JSON text."""
+    return F.coalesce(F.col("line"), F.to_json(F.col("record")))
+
+
+# Spark's type names for the JSON values a typed bronze field may hold, besides null and absence.
+_TEXT_TYPE = "STRING"
+_NUMBER_TYPE = r"BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\([0-9,]+\)"
+_FIELD_TYPES = {**{n: _TEXT_TYPE for n in BRONZE_TEXT_FIELDS}, **{n: _NUMBER_TYPE for n in POLLUTANTS},
+                "fecha_carg": _TEXT_TYPE}
+# All fields' types joined in this order must match.
+_TYPES_PATTERN = "^" + r"\|".join(f"(?:{t}|VOID|ABSENT)" for t in _FIELD_TYPES.values()) + "$"
 
 
-def _field_kinds(record: Column) -> Column:
-    """The JSON kinds of the typed bronze fields of ``record``, joined by ``|`` (ABSENT when missing).
+def _field_types(record: Column) -> Column:
+    """The types of the typed bronze fields of ``record``, joined by ``|`` (ABSENT when missing).
 
     One string column, tested by one pattern, keeps the generated code small.
     """
-    return F.concat_ws("|", *[F.coalesce(J.kind(J.field(record, n)), F.lit("ABSENT")) for n in _EXPECTED_KIND])
+    return F.concat_ws("|", *[F.coalesce(F.schema_of_variant(J.field(record, n)), F.lit("ABSENT"))
+                              for n in _FIELD_TYPES])
 
 
-def _schema_error(record: Column, kinds: Column) -> Column:
+def _schema_error(record: Column, types: Column) -> Column:
     """Why a kept record cannot be a bronze row: missing_objectid, unknown_field, bad_value.
 
-    ``kinds`` is the record's ``_field_kinds``.
+    ``types`` are the record's ``_field_types``.
     """
     unknown = F.size(F.array_except(J.object_keys(record), F.array(*[F.lit(c) for c in BRONZE_COLUMNS]))) > 0
     time_text = F.try_variant_get(J.field(record, "fecha_carg"), "$", "string")
@@ -148,7 +155,7 @@ def _schema_error(record: Column, kinds: Column) -> Column:
     return (
         F.when(J.field(record, "objectid").isNull(), F.lit(MISSING_OBJECTID))
         .when(unknown, F.lit(UNKNOWN_FIELD))
-        .when(~kinds.rlike(_KINDS_PATTERN) | bad_time, F.lit(BAD_VALUE))
+        .when(~types.rlike(_TYPES_PATTERN) | bad_time, F.lit(BAD_VALUE))
     )
 
 
@@ -181,12 +188,32 @@ def typed_bronze_columns(record: Column, validated: bool = False) -> list[Column
 
 def conform_outcomes(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple = ()) -> DataFrame:
     """All items with a final reason: the policy's verdict, then the bronze schema's."""
-    outcomes = record_outcomes(lines, policy, carry).withColumn("_kinds", _field_kinds(F.col("record")))
-    schema_err = F.when(F.col("kept"), _schema_error(F.col("record"), F.col("_kinds")))
+    outcomes = record_outcomes(lines, policy, carry).withColumn("_types", _field_types(F.col("record")))
+    schema_err = F.when(F.col("kept"), _schema_error(F.col("record"), F.col("_types")))
     return outcomes.withColumn("reason", F.coalesce(F.col("reason"), schema_err)) \
         .withColumn("kept", F.col("reason").isNull())
 
 
+def typed_outcomes(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple = ()) -> DataFrame:
+    """All items with lineage, reason and the 18 bronze columns, which count only where reason is NULL.
+
+    Rejected items also have their ``raw_text``. Save this once to take both the bronze rows
+    and the rejects from one reading of the lines (``split_typed``).
+    """
+    outcomes = conform_outcomes(lines, policy, carry)
+    _, *others = typed_bronze_columns(F.col("record"), validated=True)
+    return outcomes.select(F.col("station_id").alias("objectid"), *others, "file_path", "line_no", "pos",
+                           *carry, "reason", F.when(~F.col("kept"), raw_text(outcomes)).alias("raw_text"))
+
+
+def split_typed(outcomes: DataFrame, carry: tuple = ()) -> tuple[DataFrame, DataFrame]:
+    """(bronze rows with lineage, rejects) of ``typed_outcomes``."""
+    good = outcomes.filter(F.col("reason").isNull()).select(*BRONZE_COLUMNS, "file_path", "line_no", "pos", *carry)
+    rejects = outcomes.filter(F.col("reason").isNotNull()) \
+        .select("file_path", "line_no", "pos", "reason", "raw_text")
+    return good, rejects
+
+
 def conform_bronze(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """(bronze rows with lineage, rejects) from landed lines.
 
@@ -194,20 +221,7 @@ def conform_bronze(lines: DataFrame, policy: str = ROW_POLICY, carry: tuple = ()
     carry file_path, line_no, pos, reason and raw_text: the line for a line-level
     reject, else the record's JSON text.
     """
-    return split_conformed(conform_outcomes(lines, policy, carry), carry)
-
-
-def split_conformed(outcomes: DataFrame, carry: tuple = ()) -> tuple[DataFrame, DataFrame]:
-    """(typed bronze rows, rejects) of ``conform_outcomes`` output."""
-    good = outcomes.filter(F.col("kept")).select(
-        *typed_bronze_columns(F.col("record"), validated=True), "file_path", "line_no", "pos", *carry)
-    return good, rejects_of(outcomes)
-
-
-def rejects_of(outcomes: DataFrame) -> DataFrame:
-    raw = F.when(F.col("pos") == -1, F.col("line")).otherwise(F.to_json(F.col("record")))
-    return outcomes.filter(~F.col("kept")).select(
-        "file_path", "line_no", "pos", "reason", raw.alias("raw_text"))
+    return split_typed(typed_outcomes(lines, policy, carry), carry)
 
 
 # Reference SQL (DuckDB) over ``landed_lines``: records, station ids and row-policy fates.

@@ -8,18 +8,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Calendar functions (dates, hours, week starts) are defined in UTC.
-UTC_SETTINGS = {
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet timestamps with min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A key repeated in a JSON object keeps its last value instead of failing the line.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Java leaves methods beyond this size uncompiled; Spark then generates several small ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs need; returns the same session."""
-    for key, value in UTC_SETTINGS.items():
+    for key, value in SETTINGS.items():
         spark.conf.set(key, value)
     return spark
 
