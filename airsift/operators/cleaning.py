@@ -292,3 +292,18 @@ SELECT file_path, line_no, pos, r, reason, station_id FROM f
 UNION ALL
 SELECT file_path, line_no, -1, NULL, 'unparsable_line', NULL FROM landed_lines
 WHERE NOT json_valid(line) OR trim(line) = ''"""
+
+
+def _typed_sql(name: str) -> str:
+    text = f"json_extract_string(r, '$.{name}')"
+    if name == "objectid":
+        return "station_id AS objectid"
+    if name == "fecha_carg":
+        return f"TRY_CAST(replace({text}, ',', '.') AS TIMESTAMPTZ) AS fecha_carg"
+    return f"CAST({text} AS DOUBLE) AS {name}" if name in POLLUTANTS else f"{text} AS {name}"
+
+
+# Good records with lineage, typed as bronze rows (geometry left out).
+GOOD_RECORDS_SQL = f"""
+SELECT file_path, line_no, pos, {", ".join(_typed_sql(c) for c in BRONZE_COLUMNS if c not in GEOMETRY_FIELDS)}
+FROM ({CONFORM_OUTCOMES_SQL}) WHERE reason IS NULL"""

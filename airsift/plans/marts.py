@@ -7,7 +7,7 @@ it on the mart's key, rewriting only the partitions the slice touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +127,34 @@ def rebuild_partitions(readings: DataFrame, gold_root: str, dates: Sequence[date
     session.run_concurrently([lambda n=name: rebuild(n) for name in names])
 
 
+def weeks_of(dates: Sequence[date]) -> list[date]:
+    """All dates of the Sunday-based weeks that hold the given dates."""
+    sundays = {d.toordinal() - d.isoweekday() % 7 for d in dates}
+    days = (day for sunday in sundays for day in range(sunday, sunday + 7))
+    return [date.fromordinal(day) for day in sorted(days) if date.min.toordinal() <= day <= date.max.toordinal()]
+
+
+def update_dates(readings_of: Callable[[Sequence[date]], DataFrame], gold_root: str, dates: Sequence[date]) -> None:
+    """Bring the rows of the given dates, and of their weeks, up to date in all four tables.
+
+    ``readings_of`` gives the silver readings of a list of dates. Each date is computed anew
+    from all of its readings, however old it is, and replaces its own partition; other
+    partitions keep their files. Repeating the call changes nothing.
+    """
+    if not dates:
+        return
+    spec = M.MARTS
+    partials = rollups.hourly_partials(readings_of(weeks_of(dates))).persist()
+    try:
+        touched = partials.filter(F.to_date("hour_start").isin(*dates))
+        rows = {"detail": R.reading_detail(readings_of(dates)), "hourly": rollups.hourly_from_partials(touched),
+                "daily": rollups.daily_from_partials(touched), "weekly": rollups.weekly_from_partials(partials)}
+        session.run_concurrently([lambda n=name, r=part: M.write_mart(r, gold_root, spec[n], "overwrite_partitions")
+                                  for name, part in rows.items()])
+    finally:
+        partials.unpersist()
+
+
 def _progress_path(gold_root: str) -> str:
     return f"{gold_root.rstrip('/')}/_backfill_progress"
 

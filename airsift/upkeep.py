@@ -3,12 +3,14 @@
     python -m airsift.upkeep create BRONZE
     python -m airsift.upkeep load RAW BRONZE REJECTS --hour 2026-01-05T09
     python -m airsift.upkeep load RAW BRONZE REJECTS --checkpoint FOLDER
+    python -m airsift.upkeep sync RAW BRONZE GOLD REJECTS --checkpoint FOLDER
     python -m airsift.upkeep refresh BRONZE GOLD [--full] [--as-of DATE]
     python -m airsift.upkeep rebuild BRONZE GOLD DATE [DATE ...]
     python -m airsift.upkeep check GOLD
 
 ``load`` appends one UTC hour folder of landed files, or every file not loaded before.
-``refresh`` merges new readings into the gold tables; ``rebuild`` recomputes given dates.
+``sync`` does the same for new files and updates all gold rows they affect, late readings
+included. ``refresh`` merges new readings into the gold tables; ``rebuild`` recomputes given dates.
 ``check`` prints the assertions on the daily and hourly tables and exits with 1 if one fails.
 """
 
@@ -25,6 +27,7 @@ from airsift.operators.readings import DEFAULT_CITY, normalize_readings
 from airsift.plans import loading, marts
 from airsift.sources.bronze import create_bronze, read_bronze
 from airsift.sources.marts import MARTS, read_mart
+from airsift.streaming.lake import keep_current
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -41,6 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--hour", type=datetime.fromisoformat, help="one UTC hour folder")
     which.add_argument("--checkpoint", help="every file that this checkpoint hasn't seen")
 
+    sync = commands.add_parser("sync", help="load new files and update the gold rows they affect")
+    for name in ("raw", "bronze", "gold", "rejects"):
+        sync.add_argument(name)
+    sync.add_argument("--checkpoint", required=True, help="lasting record of the loaded files")
+
     refresh = commands.add_parser("refresh", help="merge new readings into the gold tables")
     rebuild = commands.add_parser("rebuild", help="recompute dates of the gold tables")
     for command in (refresh, rebuild):
@@ -52,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
     check = commands.add_parser("check", help="run the assertions on the gold tables")
     check.add_argument("gold")
-    for command in (refresh, rebuild, check):
+    for command in (sync, refresh, rebuild, check):
         command.add_argument("--city", default=DEFAULT_CITY)
     return parser
 
@@ -65,6 +73,8 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> int:
         create_bronze(spark, args.bronze)
     elif args.command == "load":
         loading.load_bronze(spark, args.raw, args.bronze, args.rejects, args.hour, args.checkpoint)
+    elif args.command == "sync":
+        keep_current(spark, args.raw, args.bronze, args.gold, args.rejects, args.checkpoint, args.city)
     elif args.command == "check":
         stored = [read_mart(spark, args.gold, MARTS[name]) for name in ("daily", "hourly")]
         results = quality.run_mart_checks(*stored, args.city).collect()
