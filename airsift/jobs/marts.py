@@ -18,6 +18,7 @@ from airsift.operators import incremental as I
 from airsift.operators import readings as R
 from airsift.operators import rollups
 from airsift.plans import marts as P
+from airsift.plans import publishing
 from airsift.sources import marts as M
 from airsift.sources import tables
 
@@ -157,6 +158,17 @@ def backfill_marts_by_day(spark: SparkSession, data_dir: str, start: date = BACK
     return M.partition_counts(spark, root)
 
 
+def publish_checked_marts(spark: SparkSession, data_dir: str, gold_root: str | None = None,
+                          city: str = R.DEFAULT_CITY) -> DataFrame:
+    """Daily and hourly tables built aside, checked per date, and published where no assertion fails.
+
+    ``gold_root`` holds the published tables (by default new ones in the work folder).
+    """
+    work = session.work_dir(spark, "publish")
+    return publishing.publish_checked(R.normalize_readings(_bronze(spark, data_dir), city), f"{work}/staged",
+                                      gold_root or f"{work}/published", city)
+
+
 def replay_hourly_refreshes(spark: SparkSession, data_dir: str, start: datetime = REPLAY_START,
                             end: datetime = REPLAY_END, city: str = R.DEFAULT_CITY) -> DataFrame:
     """Weekly table left by an hourly refresh schedule with the unaligned weekly lookback."""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from airsift import session
 from airsift.functions.paths import hour_folder
-from airsift.operators import cleaning, envelopes, landing
+from airsift.operators import cleaning, curation, envelopes, landing
+from airsift.plans import compaction
 from airsift.sources import tables
 
 
@@ -132,3 +133,33 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows_lost_by_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.late_rows_lost_by_cursor(_lines(spark, data_dir)).withColumn("pos", F.col("pos").cast("int"))
+
+
+def compact_raw_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """All landed files merged into the table at ``path`` (by default a new one); files, lines and
+    bytes per city and day.
+
+    Files that arrived within their hour are merged first and late ones then join their day,
+    as with a merge after each day.
+    """
+    lines = _lines(spark, data_dir)
+    path = path or f"{session.work_dir(spark, 'merged')}/lines"
+    on_time = F.col("arrived_at") <= hour_folder(F.col("file_path")) + F.expr("INTERVAL 1 HOUR")
+    compaction.merge_files(lines.filter(on_time), path)
+    compaction.merge_files(lines, path)
+    return compaction.merged_days(compaction.read_merged(spark, path))
+
+
+def curate_latest_readings(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One row per station reading, from its latest poll, written to the table at ``path``
+    (by default a new one)."""
+    good, _ = cleaning.conform_bronze(_lines(spark, data_dir))
+    path = path or f"{session.work_dir(spark, 'curated')}/readings"
+    curated = curation.latest_readings(good)
+    curated.write.mode("overwrite").parquet(path)
+    return spark.read.schema(curated.schema).parquet(path)
+
+
+def raw_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types the raw records carry, to notice a changed format early."""
+    return curation.schema_profile(_lines(spark, data_dir))

@@ -36,14 +36,15 @@ def landed_files(lines: DataFrame) -> DataFrame:
              hour_folder(F.col("file_path")).alias("hour_folder"), "arrived_at", "lines")
 
 
-def _load_time(hf):
+def load_time(hf):
+    """When the hourly loader reads the hour folder ``hf``."""
     return hf + F.expr(f"INTERVAL {LOAD_MINUTE} MINUTES")
 
 
 def raw_files_missed_by_hourly_load(lines: DataFrame) -> DataFrame:
     """Files that arrived after their hour folder was loaded at minute 45."""
     files = landed_files(lines)
-    due = _load_time(F.col("hour_folder"))
+    due = load_time(F.col("hour_folder"))
     late = files.filter(F.col("arrived_at") > due)
     delay = F.floor((F.unix_micros("arrived_at") - F.unix_micros(due)) / 60_000_000).cast("bigint")
     return late.select("file_path", "hour_folder", "arrived_at", delay.alias("delay_minutes"),
@@ -56,7 +57,7 @@ def arrival_lag_profile(lines: DataFrame) -> DataFrame:
     delay_us = F.unix_micros("arrived_at") - F.unix_micros("hour_folder")
     return files.groupBy("city", F.to_date("hour_folder").alias("day")).agg(
         F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("arrived_at") > _load_time(F.col("hour_folder"))).cast("bigint").alias("late_files"),
+        F.count_if(F.col("arrived_at") > load_time(F.col("hour_folder"))).cast("bigint").alias("late_files"),
         F.floor(F.max(delay_us) / 1_000_000).cast("bigint").alias("max_delay_seconds"))
 
 

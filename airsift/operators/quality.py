@@ -63,22 +63,49 @@ def mart_assertions(time_key: str, city: str, ranges=()) -> list[Assertion]:
     return out
 
 
+def _failures(a: Assertion):
+    """How often an assertion other than uniqueness fails, as an aggregate."""
+    c = F.col(a.column)
+    if a.check == "not_null":
+        return F.count_if(c.isNull())
+    if a.check == "accepted_values":
+        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(*a.values), c))
+    return F.count_if(c.isNotNull() & ((c < a.lo) | (c > a.hi)))
+
+
+def partition_failures(df: DataFrame, partition: str, assertions: Sequence[Assertion]) -> DataFrame:
+    """Assertions evaluated on each date alone: partition_date, row_count, errors, warnings.
+
+    Errors and warnings sum the failures of the assertions of that severity.
+    """
+    by_date = {severity: F.lit(0) for severity in ("error", "warn")}
+    unique = []
+    for a in assertions:
+        if a.check == "unique":
+            unique.append(a)
+        else:
+            by_date[a.severity] = by_date[a.severity] + _failures(a)
+    out = df.groupBy(partition).agg(F.count(F.lit(1)).alias("row_count"), by_date["error"].alias("_error"),
+                                    by_date["warn"].alias("_warn"))
+    for a in unique:
+        repeated = check_unique(df, [partition, *[k for k in a.column.split(",") if k != partition]]) \
+            .groupBy(F.col(partition).alias("_date")).agg(F.count(F.lit(1)).alias("_repeated"))
+        out = out.join(repeated, F.col(partition).eqNullSafe(F.col("_date")), "left") \
+            .withColumn(f"_{a.severity}", F.col(f"_{a.severity}") + F.coalesce("_repeated", F.lit(0))) \
+            .drop("_date", "_repeated")
+    return out.select(F.col(partition).alias("partition_date"), "row_count",
+                      F.col("_error").cast("bigint").alias("errors"), F.col("_warn").cast("bigint").alias("warnings"))
+
+
 def evaluate(df: DataFrame, mart: str, assertions: Sequence[Assertion]) -> DataFrame:
     """One row per assertion: mart, check, column_name, severity, failures, status."""
     exprs, labels = [], []
     unique_checks = []
     for i, a in enumerate(assertions):
-        c = F.col(a.column) if a.check != "unique" else None
-        if a.check == "not_null":
-            e = F.count_if(c.isNull())
-        elif a.check == "accepted_values":
-            e = F.count_distinct(F.when(c.isNotNull() & ~c.isin(*a.values), c))
-        elif a.check == "range":
-            e = F.count_if(c.isNotNull() & ((c < a.lo) | (c > a.hi)))
-        else:
+        if a.check == "unique":
             unique_checks.append((i, a))
             continue
-        exprs.append(e.cast("bigint").alias(f"f{i}"))
+        exprs.append(_failures(a).cast("bigint").alias(f"f{i}"))
         labels.append((i, a))
     parts = []
     if exprs:
@@ -198,3 +225,22 @@ RUN_MART_QUALITY_CHECKS_SQL = (
     + " UNION ALL "
     + _mart_checks_sql("h", "hourly", "hour_start", "Valencia", ())
 )
+
+
+def _partition_failures_sql(rel: str, mart: str, time_key: str, date: str, ranges) -> str:
+    nulls = " + ".join(f"count_if({c} IS NULL)" for c in (time_key, "city", "station_id", "station_name", "reading_count"))
+    warnings = " + ".join(f"count_if(coalesce({c} < {lo} OR {c} > {hi}, false))" for c, lo, hi in ranges) or "0"
+    return f"""
+SELECT '{mart}' AS mart, r.d AS partition_date, count(*) AS row_count,
+  CAST({nulls} + coalesce(any_value(repeated), 0) AS BIGINT) AS errors, CAST({warnings} AS BIGINT) AS warnings
+FROM (SELECT *, {date} AS d FROM {rel}) r LEFT JOIN (SELECT d, count(*) AS repeated FROM
+  (SELECT {date} AS d FROM {rel} GROUP BY {time_key}, station_id, city HAVING count(*) > 1) GROUP BY d) k ON k.d = r.d
+GROUP BY r.d"""
+
+
+_HOUR_DATE = "CAST(hour_start AT TIME ZONE 'UTC' AS DATE)"
+CHECKED_PARTITIONS_SQL = f"""
+WITH d AS ({_DAILY}), h AS ({_HOURLY}),
+p AS ({_partition_failures_sql("d", "daily", "day", "day", DAILY_MEAN_RANGES)}
+  UNION ALL {_partition_failures_sql("h", "hourly", "hour_start", _HOUR_DATE, ())})
+SELECT *, errors = 0 AS published FROM p"""

@@ -6,7 +6,8 @@ import duckdb
 import pytest
 
 from airsift.jobs import gold, marts, raw, reports
-from airsift.operators import cleaning, envelopes, exceedances, landing, profiling, quality, readings, rollups
+from airsift.operators import cleaning, curation, envelopes, exceedances, landing, profiling, quality, readings, rollups
+from airsift.plans import compaction
 from airsift.streaming import rollups as stream_rollups
 from conftest import duck_rows, rows_of
 
@@ -56,6 +57,10 @@ CASES = [
     (marts.upsert_daily_mart, marts.UPSERT_DAILY_MART_SQL),
     (marts.upsert_weekly_mart, marts.UPSERT_WEEKLY_MART_SQL),
     (marts.build_gold_marts_full, marts.BUILD_GOLD_MARTS_FULL_SQL),
+    (marts.publish_checked_marts, quality.CHECKED_PARTITIONS_SQL),
+    (raw.compact_raw_files, compaction.MERGED_DAYS_SQL),
+    (raw.curate_latest_readings, curation.LATEST_READINGS_SQL),
+    (raw.raw_schema_profile, curation.SCHEMA_PROFILE_SQL),
     (reports.station_daily_exceedances, exceedances.DAILY_EXCEEDANCES_SQL),
     (reports.reading_gaps, exceedances.reading_gaps_sql(reports.PLAUSIBLE_FROM, reports.PLAUSIBLE_TO)),
     (reports.weekly_band_trend, exceedances.WEEKLY_BAND_TREND_SQL),
