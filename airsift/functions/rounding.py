@@ -18,6 +18,11 @@ def as_decimal6(x: Column) -> Column:
     return x.try_cast(DECIMAL6)
 
 
+def finite(x: Column) -> Column:
+    """The value unless it is NaN or infinite, which sensors send for "unknown"."""
+    return F.when(F.abs(x) < float("inf"), x)
+
+
 def round2(x: Column) -> Column:
     """Round a double to two decimals, half away from zero, via its decimal value."""
     return F.round(as_decimal6(x), 2).cast("double")
@@ -30,11 +35,11 @@ def rounded_mean(x: Column) -> Column:
 
 
 def rounded_max(x: Column) -> Column:
-    return round2(F.max(x))
+    return round2(F.max(finite(x)))
 
 
 def rounded_min(x: Column) -> Column:
-    return round2(F.min(x))
+    return round2(F.min(finite(x)))
 
 
 def rounded_mean_sql(column: str) -> str:

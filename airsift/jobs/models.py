@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airsift import session
-from airsift.models import anomalies, forecast, imputation, status
+from airsift.models import anomalies, day_ahead, forecast, imputation, status
+from airsift.operators import profiling
 from airsift.operators import readings as R
 from airsift.sources import tables
 
@@ -34,3 +35,15 @@ def next_hour_no2_forecast(spark: SparkSession, data_dir: str, split_at: datetim
 
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_scores(_silver(spark, data_dir))
+
+
+def day_ahead_no2_forecast(spark: SparkSession, data_dir: str, first: date | None = None,
+                           last: date | None = None) -> DataFrame:
+    """Hourly NO2 forecasts for the days ``first`` to ``last``, by default the last two weeks with
+    readings and the day after them."""
+    silver = _silver(spark, data_dir)
+    if first is None or last is None:
+        _, latest = profiling.usual_span(silver) or (None, date.today())
+        last = last or latest + timedelta(days=1)
+        first = first or last - timedelta(days=14)
+    return day_ahead.day_ahead_forecast(silver, first, last)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsift import session
-from airsift.operators import profiling, quality, rollups
+from airsift.functions import calendar
+from airsift.operators import exceedances, maps, profiling, quality, rollups, stations
 from airsift.operators import readings as R
 from airsift.sources import tables
 
@@ -120,8 +123,6 @@ def approx_distinct_stations_daily(spark: SparkSession, data_dir: str) -> DataFr
 
 def new_year_week_splits(spark: SparkSession, data_dir: str, city: str = R.DEFAULT_CITY) -> DataFrame:
     """Weekly merge keys (week start, station) holding more than one weekly row."""
-    from pyspark.sql import functions as F
-
     weekly = rollups.weekly_rollup(_silver(spark, data_dir, city))
     out = weekly.groupBy("week_start", "station_id").agg(
         F.count(F.lit(1)).alias("weekly_rows"),
@@ -132,49 +133,59 @@ def new_year_week_splits(spark: SparkSession, data_dir: str, city: str = R.DEFAU
 
 def station_daily_exceedances(spark: SparkSession, data_dir: str, city: str = R.DEFAULT_CITY) -> DataFrame:
     """Station days whose daily mean PM2.5 or NO2 is above its 24-hour guideline level."""
-    from airsift.operators import exceedances
-
     return exceedances.daily_exceedances(rollups.daily_rollup(_silver(spark, data_dir, city)))
 
 
-def _plausible(readings: DataFrame, start: str, end: str) -> DataFrame:
-    """Readings stamped from ``start`` to ``end``; a clock reset or set ahead falls outside."""
-    return readings.filter(F.col("measured_at").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
+def _plausible(readings: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Readings stamped from ``start`` to ``end``; a clock reset or set ahead falls outside.
+
+    A limit that isn't given follows from the dates on which the network usually reports.
+    """
+    t = F.col("measured_at")
+    if start is None or end is None:
+        span = profiling.usual_span(readings)
+        if span is None:
+            return readings
+        readings = readings.filter((t >= calendar.utc(span[0])) & (t < calendar.utc(span[1] + timedelta(days=1))))
+    if start is not None:
+        readings = readings.filter(t >= F.lit(start).cast("timestamp"))
+    return readings if end is None else readings.filter(t <= F.lit(end).cast("timestamp"))
 
 
-def reading_gaps(spark: SparkSession, data_dir: str, start: str = PLAUSIBLE_FROM, end: str = PLAUSIBLE_TO) -> DataFrame:
+def reading_gaps(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Runs of hours without readings between each station's readings (sensor outages), by
     readings stamped from ``start`` to ``end``."""
-    from airsift.operators import exceedances
-
     return exceedances.reading_gaps(_plausible(_silver(spark, data_dir), start, end))
 
 
 def weekly_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's weekly PM2.5 class beside the previous week's, flagging worsening."""
-    from airsift.operators import exceedances
-
     return exceedances.weekly_band_trend(_silver(spark, data_dir))
 
 
 def pollutant_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of reporting hours in which a station's sensor for one pollutant was silent."""
-    from airsift.operators import exceedances
-
     return exceedances.pollutant_gaps(_silver(spark, data_dir))
 
 
 def monthly_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means per station, days with data, and shares of days above the guidelines."""
-    from airsift.operators import exceedances
-
     return exceedances.monthly_station_summary(_silver(spark, data_dir))
 
 
-def station_rank_by_exposure(spark: SparkSession, data_dir: str, top: int = 5, start: str = PLAUSIBLE_FROM,
-                             end: str = PLAUSIBLE_TO) -> DataFrame:
+def station_rank_by_exposure(spark: SparkSession, data_dir: str, top: int = 5, start: str | None = None,
+                             end: str | None = None) -> DataFrame:
     """Top stations per month by days above the daily PM2.5 guideline (hotspot report), by
     readings stamped from ``start`` to ``end``."""
-    from airsift.operators import exceedances
-
     return exceedances.exposure_ranking(_plausible(_silver(spark, data_dir), start, end), top)
+
+
+def build_station_history(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Versions of each station's attributes with the period in which they held, by readings
+    stamped from ``start`` to ``end``."""
+    return stations.station_history(_plausible(_silver(spark, data_dir), start, end))
+
+
+def daily_no2_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated NO2 per day for every grid cell near a station."""
+    return maps.daily_no2_map(_silver(spark, data_dir))

@@ -45,6 +45,13 @@ SELECT * FROM (
   SELECT station_id, station_name, day, 'no2', avg_no2, 25.0::DOUBLE FROM d)
 WHERE daily_mean > limit_value"""
 
+
+def plausible_readings_sql(start: str, end: str) -> str:
+    """Silver readings stamped from ``start`` to ``end``."""
+    return f"""SELECT * FROM ({rollups.NORMALIZE_READINGS_SQL}) s
+  WHERE measured_at BETWEEN TIMESTAMPTZ '{start}+00' AND TIMESTAMPTZ '{end}+00'"""
+
+
 def reading_gaps_sql(start: str, end: str) -> str:
     return f"""
 WITH h AS (SELECT DISTINCT station_id, date_trunc('hour', measured_at AT TIME ZONE 'UTC') AS hour

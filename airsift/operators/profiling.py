@@ -7,6 +7,8 @@ columns a report needs before the shuffle, and multi-column reports unpivot with
 
 from __future__ import annotations
 
+from datetime import date
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +22,31 @@ from airsift.schemas import BRONZE_COLUMNS, POLLUTANTS
 READING_RANGES = (("no2", 0, 500), ("pm10", 0, 600), ("pm25", 0, 500))
 
 
+def usual_span(readings: DataFrame) -> tuple[date, date] | None:
+    """First and last date on which the network really reported; None without readings.
+
+    Clocks that are reset or run ahead put a few readings on far dates. A date is usual if it
+    has a tenth of the readings of a typical one. The span ends at the last usual date and
+    reaches back over smaller dates, as a network starts small, until a week without readings.
+    """
+    counts = readings.groupBy(F.to_date("measured_at").alias("d")).agg(F.count(F.lit(1)).alias("n")).collect()
+    if not counts:
+        return None
+    total, seen = sum(r.n for r in counts), 0
+    for r in sorted(counts, key=lambda r: r.n):
+        seen += r.n
+        if 2 * seen >= total:
+            typical = r.n
+            break
+    usual = [r.d for r in counts if 10 * r.n >= typical]
+    first = min(usual)
+    for d in sorted((r.d for r in counts if r.d < first), reverse=True):
+        if (first - d).days > 7:
+            break
+        first = d
+    return first, max(usual)
+
+
 def _count(name: str):
     return F.count(F.lit(1)).alias(name)
 

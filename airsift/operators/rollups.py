@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airsift.functions import bands, calendar
-from airsift.functions.rounding import round2, rounded_max, rounded_mean, rounded_mean_sql, rounded_min, round2_sql
+from airsift.functions.rounding import finite, round2, rounded_max, rounded_mean, rounded_mean_sql, rounded_min, round2_sql
 from airsift.operators.readings import NORMALIZE_READINGS_SQL
 from airsift.schemas import DAILY_COLUMNS, HOURLY_COLUMNS, POLLUTANTS, WEEKLY_COLUMNS
 
@@ -111,7 +111,7 @@ def hourly_partials(readings: DataFrame) -> DataFrame:
     for p in POLLUTANTS:
         d = F.col(p).try_cast("decimal(18,6)")
         aggs += [F.sum(d).alias(f"s_{p}"), F.count(d).alias(f"n_{p}"),
-                 F.max(p).alias(f"mx_{p}"), F.min(p).alias(f"mn_{p}")]
+                 F.max(finite(F.col(p))).alias(f"mx_{p}"), F.min(finite(F.col(p))).alias(f"mn_{p}")]
     keyed = readings.select(calendar.hour_start(F.col("measured_at")).alias("hour_start"),
                             "city", "station_id", "station_name", *POLLUTANTS)
     return keyed.groupBy("hour_start", "city", "station_id", "station_name").agg(*aggs)

@@ -19,6 +19,7 @@ from airsift.operators import incremental as I
 from airsift.operators import readings as R
 from airsift.operators import rollups
 from airsift.sources import marts as M
+from airsift.sources.bronze import table_exists
 
 COMPUTE = {
     "detail": R.reading_detail,
@@ -159,33 +160,31 @@ def _progress_path(gold_root: str) -> str:
     return f"{gold_root.rstrip('/')}/_backfill_progress"
 
 
-def _last_completed(spark: SparkSession, gold_root: str) -> date | None:
-    try:
-        rows = spark.read.text(_progress_path(gold_root)).collect()
-    except Exception:
+def _last_completed(spark: SparkSession, gold_root: str, start: date) -> date | None:
+    """Last day done by a backfill from ``start``; None if there was none."""
+    if not table_exists(spark, _progress_path(gold_root)):
         return None
-    days = [date.fromisoformat(r[0].strip()) for r in rows if r[0].strip()]
-    return max(days) if days else None
+    steps = [r[0].split() for r in spark.read.text(_progress_path(gold_root)).collect()]
+    return max((date.fromisoformat(s[1]) for s in steps if s and s[0] == start.isoformat()), default=None)
 
 
 def backfill_by_day(readings: DataFrame, gold_root: str, start: date, end: date) -> list[date]:
-    """Refresh once per day from ``start`` to ``end``, each day seeing readings dated up to it.
+    """Bring the tables up to date once per day from ``start`` to ``end``, each day seeing readings dated up to it.
 
     Readings dated outside the range never enter. After each day the completed day is
-    recorded next to the marts, so a stopped backfill resumes at the following day.
-    Returns the days processed by this call.
+    recorded next to the marts with the range's start, so a stopped backfill resumes at the
+    following day, and one from another start begins anew. Returns the days processed by this call.
     """
     spark = readings.sparkSession
     session.prepare(spark)
-    done = _last_completed(spark, gold_root)
+    done = _last_completed(spark, gold_root, start)
     day = start if done is None else max(start, done + timedelta(days=1))
     processed = []
-    lo = calendar.utc(start)
     while day <= end:
-        hi = calendar.utc(day + timedelta(days=1))
-        seen = readings.filter((F.col("measured_at") >= lo) & (F.col("measured_at") < hi))
-        refresh_marts(seen, gold_root, as_of=day, align_weeks=True)
-        spark.createDataFrame([(day.isoformat(),)], "value string").coalesce(1) \
+        seen = readings.filter((F.col("measured_at") >= calendar.utc(start))
+                               & (F.col("measured_at") < calendar.utc(day + timedelta(days=1))))
+        update_dates(lambda days: readings_for_dates(seen, days, M.MARTS["daily"]), gold_root, [day])
+        spark.createDataFrame([(f"{start.isoformat()} {day.isoformat()}",)], "value string").coalesce(1) \
             .write.mode("append").text(_progress_path(gold_root))
         processed.append(day)
         day += timedelta(days=1)

@@ -131,6 +131,16 @@ def test_backfill_equals_full_build_and_resumes(spark, sf0001):
         assert rows_of(M.read_mart(spark, root, M.MARTS[name])) == rows_of(P.COMPUTE[name](in_range)), name
 
 
+def test_a_backfill_of_earlier_days_is_not_taken_for_done(spark, sf0001, tmp_path):
+    silver, root = _silver(spark, sf0001), str(tmp_path / "gold")
+    early, late = date(2026, 1, 1), date(2026, 1, 4)
+    assert P.backfill_by_day(silver, root, late, late) == [late]
+    assert P.backfill_by_day(silver, root, early, early) == [early]
+    days = F.to_date("measured_at").isin(early, late)
+    for name in M.MARTS:
+        assert rows_of(M.read_mart(spark, root, M.MARTS[name])) == rows_of(P.COMPUTE[name](silver.filter(days))), name
+
+
 def _replay_by_loop(spark, readings, start, end, tmp):
     """The hourly schedule run literally: one weekly refresh per hour."""
     root = str(tmp)
