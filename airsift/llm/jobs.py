@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsift import session
-from airsift.llm import (credentials, exact_duplicates, mixing, near_duplicates, page_text,
-                         personal_data, quality, tokens, toxicity, vector_search)
+from airsift.llm import (alignment, credentials, exact_duplicates, mixing, near_duplicates, page_text,
+                         personal_data, quality, sharding, tokens, toxicity, vector_search)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,16 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score between 0 and 1 for every document."""
     return quality.quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), held_out())
+
+
+def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, its number there, and its shard once there is one more."""
+    return sharding.shards(_table(spark, data_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, byte_level: str | None = None,
+                     pieces: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer match in every document."""
+    return alignment.align_tokenizers(_table(spark, data_dir, "documents"),
+                                      byte_level or tokens.tokenizer_file("byte_bpe_50k.json"),
+                                      pieces or tokens.tokenizer_file("piece_bpe_32k.model"))
