@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -72,21 +73,27 @@ class Aligner:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
-        self.pairs: list[np.ndarray] = []
-        self.counts: list[tuple] = []
+        # Per known text: tokens of A and B, groups and links; and all texts' linked pairs end to end.
+        self.counts = np.zeros((0, 4), dtype=np.int64)
+        self.pairs = np.zeros(0, dtype=np.int64)
 
-    def _align(self, texts: list[str]) -> None:
-        """Align texts that aren't known yet."""
-        first = len(self.groups)
-        self.known.update((t, first + i) for i, t in enumerate(texts))
+    def _encode(self, texts: list[str]) -> tuple[list, list]:
+        """Token ids of both sides, none where either doesn't give back a space and the text."""
         ids_a = [e.ids for e in self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)]
         ids_b = self.b.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):
-            whole = b" " + text.encode()
-            if b"".join(map(self.bytes_a.__getitem__, ids_a[i])) != whole \
-                    or b"".join(map(self.bytes_b.__getitem__, ids_b[i])) != whole:
-                ids_a[i] = ids_b[i] = []
-        a, b = self._tokens(ids_a, self.size_a), self._tokens(ids_b, self.size_b)
+        sides = ((ids_a, self.bytes_a), (ids_b, self.bytes_b))
+        # One comparison of everything; texts are only looked at one by one if it fails.
+        whole = (" " + " ".join(texts)).encode()
+        if any(b"".join([table[i] for text in ids for i in text]) != whole for ids, table in sides):
+            for n, text in enumerate(texts):
+                if any(b"".join([table[i] for i in ids[n]]) != (" " + text).encode() for ids, table in sides):
+                    ids_a[n] = ids_b[n] = []
+        return ids_a, ids_b
+
+    def _align(self, texts: list[str]) -> None:
+        """Align texts that aren't known yet."""
+        ids = self._encode(texts)
+        a, b = self._tokens(ids[0], self.size_a), self._tokens(ids[1], self.size_b)
         b_under_a = pd.merge_asof(a, b, on="start", by="text", suffixes=("_a", "_b"))
         a_under_b = pd.merge_asof(b, a, on="start", by="text", suffixes=("_b", "_a"))
         overlaps = pd.concat([b_under_a, a_under_b], ignore_index=True)
@@ -96,26 +103,22 @@ class Aligner:
         group_a, group_b = (np.searchsorted(closing, t["end"].to_numpy()) for t in (a, b))
         n_a, n_b = (np.bincount(g, minlength=len(closing)) for g in (group_a, group_b))
         token_a, token_b = a["token"].to_numpy(), b["token"].to_numpy()
-        times = n_b[group_a]
-        starts = np.cumsum(n_b) - n_b
-        links_a = np.repeat(token_a, times)
-        links_b = token_b[np.repeat(starts[group_a], times) + _places(times)]
-        pairs = links_a * len(self.bytes_b) + links_b
-
-        per_text = [np.bincount(t["text"].to_numpy(), minlength=len(texts)) for t in (a, b)]
-        text_of_group = np.zeros(len(closing), dtype=np.int64)
-        text_of_group[group_a] = a["text"].to_numpy()
-        groups = np.bincount(text_of_group, minlength=len(texts))
-        links = np.bincount(text_of_group, weights=n_a * n_b, minlength=len(texts)).astype(np.int64)
-        ends_a, ends_b, ends_links = np.cumsum(n_a), np.cumsum(n_b), np.cumsum(links)
+        times, starts = n_b[group_a], (np.cumsum(n_b) - n_b)[group_a]
+        linked = np.repeat(token_a, times) * len(self.bytes_b) + token_b[np.repeat(starts, times) + _places(times)]
+
+        text_of = np.zeros(len(closing), dtype=np.int64)
+        text_of[group_a] = a["text"].to_numpy()
+        counts = np.stack([np.bincount(text_of, weights, len(texts)) for weights in (n_a, n_b, None, n_a * n_b)], axis=1)
         names_a, names_b = list(map(str, token_a.tolist())), list(map(str, token_b.tolist()))
-        written = [",".join(names_a[i - n:i]) + "|" + ",".join(names_b[j - m:j])
-                   for i, n, j, m in zip(ends_a.tolist(), n_a.tolist(), ends_b.tolist(), n_b.tolist())]
-        last = np.cumsum(groups)
-        for i in range(len(texts)):
-            self.groups.append(";".join(written[last[i] - groups[i]:last[i]]))
-            self.pairs.append(pairs[ends_links[i] - links[i]:ends_links[i]].astype(np.int32))
-        self.counts += zip(per_text[0].tolist(), per_text[1].tolist(), groups.tolist(), links.tolist())
+        written = [f"{names_a[i - 1]}|{names_b[j - 1]}" if n == m == 1 else
+                   ",".join(names_a[i - n:i]) + "|" + ",".join(names_b[j - m:j])
+                   for i, n, j, m in zip(np.cumsum(n_a).tolist(), n_a.tolist(), np.cumsum(n_b).tolist(), n_b.tolist())]
+        first = len(self.known)
+        self.known.update(zip(texts, range(first, first + len(texts))))
+        last = np.cumsum(counts[:, 2]).astype(np.int64).tolist()
+        self.groups += [";".join(written[i:j]) for i, j in zip([0, *last], last)]
+        self.counts = np.concatenate([self.counts, counts.astype(np.int64)])
+        self.pairs = np.concatenate([self.pairs, linked])
 
     @staticmethod
     def _tokens(ids: list[list[int]], sizes: np.ndarray) -> pd.DataFrame:
@@ -130,20 +133,32 @@ class Aligner:
         if len(self.known) > WORDS_KEPT:
             self.forget()
         parts = [[] if not t else t.split(" ") if self.by_word and "  " not in f" {t} " else [t] for t in texts]
-        new = list({p for text in parts for p in text if p not in self.known})
+        new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.known]
         if new:
             self._align(new)
-        rows = []
-        for text in parts:
-            found = [self.known[p] for p in text]
-            counts = [self.counts[i] for i in found]
-            if not found or any(c[0] == 0 for c in counts):
-                rows.append((0, 0, 0, 0, "", [], []))
-                continue
-            pairs, times = np.unique(np.concatenate([self.pairs[i] for i in found]), return_counts=True)
-            digest = hashlib.sha256(";".join([self.groups[i] for i in found]).encode()).hexdigest()
-            rows.append((*map(sum, zip(*counts)), digest, pairs, times.astype(np.int32)))
-        return pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
+        part = np.array([self.known[p] for p in chain.from_iterable(parts)], dtype=np.int64)
+        text = np.repeat(np.arange(len(texts)), list(map(len, parts)))
+        # A part without tokens isn't given back exactly, and neither is its text.
+        lost = np.zeros(len(texts), dtype=bool)
+        lost[text[self.counts[part, 0] == 0]] = True
+        part, text = part[~lost[text]], text[~lost[text]]
+        counts = np.stack([np.bincount(text, self.counts[part, i], len(texts)) for i in range(4)], axis=1).astype(np.int64)
+
+        links = self.counts[:, 3]
+        times = links[part]
+        pairs = self.pairs[np.repeat((np.cumsum(links) - links)[part], times) + _places(times)]
+        found, times = np.unique(np.repeat(text, times) << 32 | pairs, return_counts=True)
+        ends = np.searchsorted(found >> 32, np.arange(len(texts) + 1)).tolist()
+        found, times = (found & 0xFFFFFFFF).astype(np.int32), times.astype(np.int32)
+
+        written = list(map(self.groups.__getitem__, part.tolist()))
+        at = np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
+        digests = [hashlib.sha256(";".join(written[i:j]).encode()).hexdigest() if i < j else "" for i, j in zip(at, at[1:])]
+        out = pd.DataFrame(counts, columns=["n_a", "n_b", "n_groups", "n_links"])
+        out["groups_sha256"] = digests
+        out["pairs"] = [found[i:j] for i, j in zip(ends, ends[1:])]
+        out["times"] = [times[i:j] for i, j in zip(ends, ends[1:])]
+        return out
 
 
 _aligners: dict[int, Aligner] = {}
