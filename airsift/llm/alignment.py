@@ -11,9 +11,10 @@ distinct word of a task only once. Texts with runs of spaces, which are merged,
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from airsift import session
 
 SPACE = "▁"
 # Distinct words kept by a Python worker, and characters of text handled at a time.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
 SLICE_CHARS = 2_000_000
 # Largest table of pair counts that is copied to all executors; beyond it the join is shuffled.
 BROADCAST_PAIRS = 3_000_000
@@ -84,7 +85,7 @@ class Aligner:
         sides = ((ids_a, self.bytes_a), (ids_b, self.bytes_b))
         # One comparison of everything; texts are only looked at one by one if it fails.
         whole = (" " + " ".join(texts)).encode()
-        if any(b"".join([table[i] for text in ids for i in text]) != whole for ids, table in sides):
+        if any(b"".join(map(table.__getitem__, chain.from_iterable(ids))) != whole for ids, table in sides):
             for n, text in enumerate(texts):
                 if any(b"".join([table[i] for i in ids[n]]) != (" " + text).encode() for ids, table in sides):
                     ids_a[n] = ids_b[n] = []
@@ -123,9 +124,9 @@ class Aligner:
     @staticmethod
     def _tokens(ids: list[list[int]], sizes: np.ndarray) -> pd.DataFrame:
         """One row per token: the number of its text, its id, and start and end among all texts' bytes."""
-        token = np.array([i for text in ids for i in text], dtype=np.int64)
+        token = np.fromiter(chain.from_iterable(ids), dtype=np.int64)
         end = np.cumsum(sizes[token])
-        text = np.repeat(np.arange(len(ids)), [len(t) for t in ids])
+        text = np.repeat(np.arange(len(ids)), list(map(len, ids)))
         return pd.DataFrame({"text": text, "token": token, "start": end - sizes[token], "end": end})
 
     def align(self, texts: list[str | None]) -> pd.DataFrame:
@@ -133,10 +134,16 @@ class Aligner:
         if len(self.known) > WORDS_KEPT:
             self.forget()
         parts = [[] if not t else t.split(" ") if self.by_word and "  " not in f" {t} " else [t] for t in texts]
-        new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.known]
-        if new:
-            self._align(new)
-        part = np.array([self.known[p] for p in chain.from_iterable(parts)], dtype=np.int64)
+        words = list(chain.from_iterable(parts))
+        part = np.fromiter(map(self.known.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        unknown = np.flatnonzero(part < 0).tolist()
+        if unknown:
+            gc.disable()  # the many lists of token ids hold no cycles, and looking for some takes time
+            try:
+                self._align(list(dict.fromkeys(map(words.__getitem__, unknown))))
+            finally:
+                gc.enable()
+            part[unknown] = [self.known[words[i]] for i in unknown]
         text = np.repeat(np.arange(len(texts)), list(map(len, parts)))
         # A part without tokens isn't given back exactly, and neither is its text.
         lost = np.zeros(len(texts), dtype=bool)
