@@ -137,5 +137,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column, id_col:
 
 
 def _sample(rows: DataFrame, most: int) -> np.ndarray:
-    drawn = rows.orderBy(F.xxhash64("doc_id"), "doc_id").select("features").limit(most).collect()
+    """Features of the ``most`` rows whose ids have the least hashes.
+
+    Rows that can't be among them are left out by a bound on the hash first, as each task would
+    otherwise send as many rows to the driver as are wanted in all.
+    """
+    hashed = rows.select("features", F.xxhash64("doc_id").alias("hash"), "doc_id")
+    share = (most + 10 * most ** 0.5) / max(rows.count(), 1)
+    if share < 1:
+        hashed = hashed.filter(F.col("hash") < int(share * 2 ** 64) - 2 ** 63)
+    drawn = hashed.orderBy("hash", "doc_id").select("features").limit(most).collect()
     return np.array([r.features for r in drawn]).reshape(-1, N_FEATURES)
