@@ -67,6 +67,8 @@ class Encoder:
         self.parts = {a + b: (a, b, n) for (a, b), n in self.rank.items()}
         self.letters = byte_letters()
 
+        self.longest_size = max(map(len, self.ids))
+
         self.packed = {token: np.int32(i).tobytes() for token, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
         for token in self.ids:
@@ -128,7 +130,7 @@ class Encoder:
         dead = [False] * (size + 1)
         dead[size - 1] = True  # the end mark is no token by itself
         taken: list[str] = []
-        at, token = 0, self.longest(word)
+        at, token = 0, self.longest(word[:self.longest_size])
         while True:
             while token is not None and (dead[at + len(token)]
                                          or taken and not self.compatible(taken[-1], token)):
@@ -138,7 +140,7 @@ class Encoder:
                 at += len(token)
                 if at == size:
                     return taken
-                token = self.longest(word[at:])
+                token = self.longest(word[at:at + self.longest_size])
             else:
                 if not taken:
                     raise ValueError(f"no tokens spell {word!r}")

@@ -8,12 +8,11 @@ toxic and other examples apart.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airsift import session
 from airsift.llm.remembered import Remembered
 
 GRADES = 3
@@ -50,38 +49,40 @@ class Model:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - totals[:, None], -30, 30)))
 
 
-def _telling(texts: list[str], toxic: np.ndarray, by_word: dict) -> list[str]:
-    """The features most clearly commoner among toxic examples."""
-    in_toxic = Counter(f for text, is_toxic in zip(texts, toxic) if is_toxic for f in features_of(text, by_word))
-    names = sorted(f for f, count in in_toxic.items() if count >= 3)
-    in_other = dict.fromkeys(names, 0)
-    for text, is_toxic in zip(texts, toxic):
-        if not is_toxic:
-            for f in features_of(text, by_word) & in_other.keys():
-                in_other[f] += 1
-    n = np.array([len(toxic) - toxic.sum(), toxic.sum()], dtype=float)
-    c = np.array([(in_other[f], in_toxic[f]) for f in names], dtype=float).reshape(-1, 2)
-    together = c.sum(axis=1, keepdims=True) / n.sum()
-    present, absent = c * np.log(np.maximum(c, 1e-9) / (n * together)), \
-        (n - c) * np.log(np.maximum(n - c, 1e-9) / (n * np.maximum(1 - together, 1e-9)))
-    evidence = np.where(c[:, 1] / n[1] > c[:, 0] / n[0], 2 * (present + absent).sum(axis=1), 0)
-    best = np.argsort(-evidence, kind="stable")[:FEATURES]
-    return [names[i] for i in best if evidence[i] >= EVIDENCE]
-
-
-def fit(texts: list[str], toxic: np.ndarray) -> Model:
-    """Fit weights and thresholds by gradient descent on the ordinal likelihood."""
-    nobody = Model({}, np.full(GRADES, 30.0))
-    if not toxic.any() or toxic.all():
-        return nobody
-    by_word = Remembered(word_features)
-    names = _telling(texts, toxic, by_word)
+def _evidence(toxic: Column, other: Column, n_toxic: int, n_other: int) -> Column:
+    """Likelihood-ratio statistic of a feature that so many toxic and other examples have."""
+    share = (toxic + other) / (n_toxic + n_other)
+
+    def surprise(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    return 2 * (surprise(toxic, n_toxic * share) + surprise(other, n_other * share)
+                + surprise(n_toxic - toxic, n_toxic * (1 - share)) + surprise(n_other - other, n_other * (1 - share)))
+
+
+def telling_features(examples: DataFrame) -> list[str]:
+    """The features most clearly commoner among toxic examples (``label, features``), at most ``FEATURES``."""
+    n = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}
+    if len(n) < 2:
+        return []
+    counts = examples.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other"))
+    evidence = _evidence(F.col("toxic"), F.col("other"), n[1], n[0])
+    best = counts.filter((F.col("toxic") >= 3) & (F.col("toxic") * n[0] > F.col("other") * n[1])) \
+        .select("feature", evidence.alias("evidence")).filter(F.col("evidence") >= EVIDENCE) \
+        .orderBy(F.desc("evidence"), "feature").limit(FEATURES)
+    return [r.feature for r in best.collect()]
+
+
+def fit(examples: list[list[str]], toxic: np.ndarray, names: list[str]) -> Model:
+    """Fit a weight for each of ``names`` and the thresholds by gradient descent on the ordinal
+    likelihood; an example is the list of those features it has."""
     if not names:
-        return nobody
+        return Model({}, np.full(GRADES, 30.0))
     place = {f: i for i, f in enumerate(names)}
-    x = np.zeros((len(texts), len(names)), dtype=np.float32)
-    for row, text in enumerate(texts):
-        x[row, [place[f] for f in features_of(text, by_word) & place.keys()]] = 1
+    x = np.zeros((len(examples), len(names)), dtype=np.float32)
+    for row, features in enumerate(examples):
+        x[row, [place[f] for f in features]] = 1
     found = x.sum(axis=1)
     cuts = np.quantile(found[toxic], np.arange(1, GRADES) / GRADES)
     grade = np.where(toxic, 1 + np.searchsorted(cuts, found), 0)
@@ -113,6 +114,23 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     return Model(dict(zip(names, w.tolist())), thresholds)
 
 
+def _featured(rows: DataFrame) -> DataFrame:
+    """``label, features`` of rows with ``label, text``."""
+    def run(batches):
+        import pyarrow as pa
+
+        by_word = Remembered(word_features)
+        for batch in batches:
+            found = []
+            for text in batch.column("text").to_pylist():
+                found.append(sorted(features_of(text, by_word)))
+                by_word.trim()
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.string()))],
+                                             ["label", "features"])
+
+    return rows.select(F.col("label").cast("int").alias("label"), "text").mapInArrow(run, "label int, features array<string>")
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str = "doc_id",
              text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """``doc_id, held_out, severity, grade, toxic``, one row per input row, from the whole text.
@@ -132,9 +150,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str =
              for label, most in ((1, TOXIC), (0, OTHER))]
     # At most TOXIC + OTHER ids, so every task can hold them.
     sample = drawn[0].union(drawn[1]).select("doc_id", "label")
-    rows = texts.join(F.broadcast(sample), "doc_id").select(
-        "label", F.array_join(F.array_distinct(F.split("text", r"\s+")), " ").alias("words")).collect()
-    model = fit([r.words for r in rows], np.array([r.label == 1 for r in rows], dtype=bool))
+    examples = session.saved(_featured(texts.join(F.broadcast(sample), "doc_id")), "toxicity-examples")
+    names = telling_features(examples)
+    # Of each example only the chosen features leave the executors.
+    rows = examples.select("label", F.array_intersect("features", F.lit(names).cast("array<string>")).alias("features")) \
+        .collect() if names else []
+    model = fit([r.features for r in rows], np.array([r.label == 1 for r in rows], dtype=bool), names)
 
     def grade(batches):
         import pyarrow as pa
