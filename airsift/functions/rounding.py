@@ -42,14 +42,22 @@ def rounded_min(x: Column) -> Column:
     return round2(F.min(finite(x)))
 
 
-def rounded_mean_sql(column: str) -> str:
-    """SQL for the same mean, exact in integer micro-units (used by reference SQL)."""
-    s = f"sum(CAST(round(CAST({column} AS DECIMAL(18,6)) * 1000000) AS HUGEINT))"
-    n = f"count({column})"
+def micros_sql(column: str) -> str:
+    """SQL for a concentration in whole millionths, in which sums are exact."""
+    return f"CAST(round(CAST({column} AS DECIMAL(18,6)) * 1000000) AS HUGEINT)"
+
+
+def rounded_ratio_sql(s: str, n: str) -> str:
+    """SQL for a sum of millionths over a count, to two decimals; NULL for a count of zero."""
     return (
         f"CAST(sign({s}) * ((2 * abs({s}) + {n} * 10000) // (2 * nullif({n}, 0) * 10000)) AS DOUBLE) / 100"
     )
 
 
+def rounded_mean_sql(column: str) -> str:
+    """SQL for the same mean, exact in integer micro-units (used by reference SQL)."""
+    return rounded_ratio_sql(f"sum({micros_sql(column)})", f"count({column})")
+
+
 def round2_sql(expr: str) -> str:
     return f"CAST(round(CAST({expr} AS DECIMAL(18,6)), 2) AS DOUBLE)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airsift import session
 from airsift.functions import calendar
-from airsift.operators import exceedances, maps, profiling, quality, rollups, stations
+from airsift.operators import drift, episodes, exceedances, limits, maps, profiling, quality, rollups, stations
 from airsift.operators import readings as R
 from airsift.sources import tables
 
@@ -189,3 +189,23 @@ def build_station_history(spark: SparkSession, data_dir: str, start: str | None
 def daily_no2_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated NO2 per day for every grid cell near a station."""
     return maps.daily_no2_map(_silver(spark, data_dir))
+
+
+def hourly_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's hourly air-quality level and the pollutant behind it."""
+    return limits.hourly_index(_silver(spark, data_dir))
+
+
+def annual_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each station kept the yearly limit values, rule by rule."""
+    return limits.annual_limits(_silver(spark, data_dir))
+
+
+def sensor_drift_report(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Trend of each sensor's gap to the other stations, by readings stamped from ``start`` to ``end``."""
+    return drift.sensor_drift(_plausible(_silver(spark, data_dir), start, end))
+
+
+def track_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of high PM2.5 across neighbouring stations and successive days."""
+    return episodes.pollution_episodes(_silver(spark, data_dir))

@@ -4,29 +4,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airsift.functions.geo import EARTH_KM, distance_km, usable_place
 from airsift.functions.rounding import finite
 
 CELL_DEGREES = 0.05
-EARTH_KM = 6371.0
 REACH_KM = 10.0
 # Nearer stations count as this near, so that one in a cell's centre doesn't outweigh all others.
 LEAST_KM = 0.1
 
 
-def _distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance on a sphere."""
-    lat1, lon1, lat2, lon2 = map(F.radians, (lat1, lon1, lat2, lon2))
-    h = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
-    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
-
-
 def station_points(readings: DataFrame) -> DataFrame:
     """Mean NO2 per day, station and place: day, station_id, latitude, longitude, no2."""
     lat, lon = F.col("latitude"), F.col("longitude")
-    usable = finite(F.col("no2")).isNotNull() & lat.between(-90, 90) & lon.between(-180, 180)
+    usable = finite(F.col("no2")).isNotNull() & usable_place(lat, lon)
     return readings.filter(usable).groupBy(F.to_date("measured_at").alias("day"), "station_id", "latitude", "longitude") \
         .agg(F.avg("no2").alias("no2"))
 
@@ -57,7 +50,7 @@ def daily_no2_map(readings: DataFrame) -> DataFrame:
                                                      F.least(row + height, F.lit(rows - 1))))) \
         .withColumn("_col", F.explode(F.sequence(middle - half, last))) \
         .withColumn("cell_col", F.pmod(F.col("_col") + columns // 2, F.lit(columns)) - columns // 2)
-    km = _distance_km(lat, lon, (F.col("cell_row") + 0.5) * CELL_DEGREES, (F.col("cell_col") + 0.5) * CELL_DEGREES)
+    km = distance_km(lat, lon, (F.col("cell_row") + 0.5) * CELL_DEGREES, (F.col("cell_col") + 0.5) * CELL_DEGREES)
     near = cells.withColumn("_km", km).filter(F.col("_km") <= REACH_KM)
     weight = 1 / F.pow(F.greatest("_km", F.lit(LEAST_KM)), 2)
     return near.groupBy("day", "cell_row", "cell_col").agg(

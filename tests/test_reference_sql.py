@@ -6,7 +6,8 @@ import duckdb
 import pytest
 
 from airsift.jobs import gold, marts, raw, reports
-from airsift.operators import cleaning, curation, envelopes, exceedances, landing, profiling, quality, readings, rollups, stations
+from airsift.operators import (cleaning, curation, drift, envelopes, exceedances, landing, limits, profiling, quality, readings,
+                               rollups, stations)
 from airsift.plans import compaction
 from airsift.streaming import rollups as stream_rollups
 from conftest import duck_rows, rows_of
@@ -63,6 +64,10 @@ CASES = [
     (raw.raw_schema_profile, curation.SCHEMA_PROFILE_SQL),
     (reports.build_station_history, stations.station_history_sql(
         exceedances.plausible_readings_sql(reports.PLAUSIBLE_FROM, reports.PLAUSIBLE_TO))),
+    (reports.hourly_air_quality_index, limits.HOURLY_INDEX_SQL),
+    (reports.annual_limit_report, limits.ANNUAL_LIMITS_SQL),
+    (reports.sensor_drift_report, drift.sensor_drift_sql(
+        exceedances.plausible_readings_sql(reports.PLAUSIBLE_FROM, reports.PLAUSIBLE_TO))),
     (reports.station_daily_exceedances, exceedances.DAILY_EXCEEDANCES_SQL),
     (reports.reading_gaps, exceedances.reading_gaps_sql(reports.PLAUSIBLE_FROM, reports.PLAUSIBLE_TO)),
     (reports.weekly_band_trend, exceedances.WEEKLY_BAND_TREND_SQL),
