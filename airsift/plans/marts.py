@@ -128,6 +128,11 @@ def rebuild_partitions(readings: DataFrame, gold_root: str, dates: Sequence[date
     session.run_concurrently([lambda n=name: rebuild(n) for name in names])
 
 
+def _sundays(dates) -> set[date]:
+    """The first days of the weeks that hold the given dates."""
+    return {date.fromordinal(d.toordinal() - d.isoweekday() % 7) for d in dates if d.toordinal() > 6}
+
+
 def weeks_of(dates: Sequence[date]) -> list[date]:
     """All dates of the Sunday-based weeks that hold the given dates."""
     sundays = {d.toordinal() - d.isoweekday() % 7 for d in dates}
@@ -135,12 +140,14 @@ def weeks_of(dates: Sequence[date]) -> list[date]:
     return [date.fromordinal(day) for day in sorted(days) if date.min.toordinal() <= day <= date.max.toordinal()]
 
 
-def update_dates(readings_of: Callable[[Sequence[date]], DataFrame], gold_root: str, dates: Sequence[date]) -> None:
+def update_dates(readings_of: Callable[[Sequence[date]], DataFrame], gold_root: str, dates: Sequence[date],
+                 clear: bool = False) -> None:
     """Bring the rows of the given dates, and of their weeks, up to date in all four tables.
 
     ``readings_of`` gives the silver readings of a list of dates. Each date is computed anew
     from all of its readings, however old it is, and replaces its own partition; other
-    partitions keep their files. Repeating the call changes nothing.
+    partitions keep their files. Repeating the call changes nothing. With ``clear``, dates and weeks
+    that have no readings any more lose their rows; otherwise they are taken to have some.
     """
     if not dates:
         return
@@ -152,6 +159,12 @@ def update_dates(readings_of: Callable[[Sequence[date]], DataFrame], gold_root:
                 "daily": rollups.daily_from_partials(touched), "weekly": rollups.weekly_from_partials(partials)}
         session.run_concurrently([lambda n=name, r=part: M.write_mart(r, gold_root, spec[n], "overwrite_partitions")
                                   for name, part in rows.items()])
+        if clear:
+            left = {r.d for r in partials.select(F.to_date("hour_start").alias("d")).distinct().collect()}
+            for name in spec:
+                whole = _sundays if name == "weekly" else set
+                for day in (whole(dates) - whole(left)) & set(M.partition_dates(partials.sparkSession, gold_root, spec[name])):
+                    M.clear_partition(partials.sparkSession, gold_root, spec[name], day)
     finally:
         partials.unpersist()
 

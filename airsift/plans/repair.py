@@ -33,7 +33,7 @@ def with_cause(outcomes: DataFrame) -> DataFrame:
     return good.join(stops, ["file_path", "line_no"], "left").withColumn("cause", cause).drop("_stop", "arrived_at")
 
 
-def _digest() -> Column:
+def record_digest() -> Column:
     """Stands for all 18 bronze values of a row; the time counts to the microsecond."""
     values = [F.unix_micros(c).alias(c) if c == "fecha_carg" else F.col(c) for c in BRONZE_COLUMNS]
     return F.sha2(F.to_json(F.struct(*values)), 256)
@@ -44,8 +44,8 @@ def missing_records(records: DataFrame, bronze: DataFrame) -> DataFrame:
 
     Where it lacks some of several equal records, those with a cause come first.
     """
-    records = records.withColumn("_digest", _digest())
-    have = bronze.select(_digest().alias("_digest")).groupBy("_digest").agg(F.count(F.lit(1)).alias("_have"))
+    records = records.withColumn("_digest", record_digest())
+    have = bronze.select(record_digest().alias("_digest")).groupBy("_digest").agg(F.count(F.lit(1)).alias("_have"))
     counts = records.groupBy("_digest").agg(F.count(F.lit(1)).alias("_all"), F.count("cause").alias("_lost")) \
         .join(have, "_digest", "left") \
         .select("_digest", "_all", "_lost", (F.col("_all") - F.coalesce("_have", F.lit(0))).alias("_short")) \
