@@ -4,7 +4,8 @@ A word of ``L`` letters contributes two disjoint chunks, its first and last ``L
 One inserted, deleted or replaced letter leaves at least one of them whole, at most one place
 further on. So the other word contributes its positional grams of that length, and words that share
 a chunk within a shift of one are compared in full. Only the vocabulary is joined, never
-the occurrences.
+the occurrences. A vocabulary grows with its texts and packs into small files, so these joins sort
+and merge: sent whole to every executor, it would first have to fit the driver.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ def near_words(words: DataFrame) -> DataFrame:
         .withColumn("shift", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))) \
         .withColumn("place", place).filter((F.col("place") >= 1) & (F.col("place") + q - 1 <= length)) \
         .select("word", F.xxhash64("other", "last", F.substring("word", F.col("place"), q)).alias("key"))
-    found = grams.join(chunks, "key").filter((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    found = grams.join(chunks.hint("merge"), "key") \
+        .filter((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     pairs = found.select("word", "near").distinct()
     return pairs.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"),
                                                                            F.col("word").alias("near")))).alias("p")).select("p.*")
@@ -71,7 +73,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = session.saved(forms.filter("form IS NOT NULL").select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = session.saved(roots.join(further, "root", "left").select(
+        step = session.saved(roots.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         roots = step.drop("moved")
         if step.filter("moved").isEmpty():
@@ -90,12 +92,12 @@ def spelling_variants(occurrences: DataFrame) -> DataFrame:
     words = session.saved(
         occurrences.filter(F.length("word") >= LEAST_LENGTH).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= LEAST_COUNT), "words")
-    near = near_words(words.select("word")).join(words.toDF("near", "near_n"), "near")
+    near = near_words(words.select("word")).join(words.toDF("near", "near_n").hint("merge"), "near")
     best = near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"),
                                     F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
     usual = -F.col("best.n") >= DOMINANCE * F.col("n")
-    forms = session.saved(words.join(best, "word", "left").select(
+    forms = session.saved(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(usual, F.col("best.near")).alias("form"),
         F.when(usual, -F.col("best.n")).alias("form_n")), "forms")
-    return forms.join(_roots(forms), "word", "left") \
+    return forms.join(_roots(forms).hint("merge"), "word", "left") \
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -35,6 +35,13 @@ def test_near_words_are_all_pairs_one_edit_apart(spark):
     assert got == {(a, b) for a, b in itertools.permutations(words, 2) if _one_edit(a, b)} and len(got) > 100
 
 
+def test_vocabularies_are_never_sent_whole_to_the_executors(spark):
+    rows = [("modern",)] * 25 + [("moderm",)] * 5
+    plan = spelling.spelling_variants(spark.createDataFrame(rows, "word string"))._jdf.queryExecution().executedPlan().toString()
+    near = spelling.near_words(spark.createDataFrame(rows[-1:], "word string"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Join" in near and "Broadcast" not in plan + near
+
+
 def test_variants_lead_to_the_most_frequent_form(spark):
     counts = {"modern": 125, "moderm": 25, "moderrm": 5, "modera": 25, "modorn": 4, "lonely": 9, "short": 99, "lonelé": 8}
     texts = [" ".join(f"{w.upper() if w.isascii() else w}," for _ in range(n)) for w, n in counts.items()]
