@@ -24,17 +24,14 @@ def lagged(series: DataFrame) -> DataFrame:
     """The hour after each station-hour, with its own mean and those of the lag hours (NULL
     where an hour has no data, as in the hour after a station's last reading).
 
-    Lags are equi-joins on (station, hour - k), so gaps in a series never shift values, and
-    the series (stations x hours) is small next to the readings.
+    Each mean is handed to the hours that it is a lag of, so gaps in a series never shift
+    values, and one grouping of the series gives all lags.
     """
-    following = series.select("station_id", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"))
-    out = following.join(series, ["station_id", "hour_start"], "left") \
+    handed = series.select("station_id", "hour_start", "no2", F.explode(F.lit([0, *LAGS])).alias("lag")) \
+        .groupBy("station_id", F.expr("hour_start + make_interval(0, 0, 0, 0, lag)").alias("hour_start")) \
+        .agg(*[F.max(F.when(F.col("lag") == k, F.col("no2"))).alias(f"lag_{k}" if k else "no2") for k in (0, *LAGS)])
+    return handed.filter("station_id IS NOT NULL AND lag_1 IS NOT NULL") \
         .withColumn("hour_of_day", F.hour("hour_start").cast("double"))
-    for k in LAGS:
-        shifted = series.select("station_id", (F.col("hour_start") + F.expr(f"INTERVAL {k} HOURS")).alias("hour_start"),
-                                F.col("no2").alias(f"lag_{k}"))
-        out = out.join(shifted, ["station_id", "hour_start"], "left")
-    return out
 
 
 def no2_forecast(readings: DataFrame, split_at: datetime, seed: int = 7) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from airsift.jobs import gold, raw, reports
+from airsift.models import forecast
 from airsift.operators import incremental as I
 from airsift.operators import readings as R
 from airsift.operators import rollups
@@ -69,3 +70,12 @@ def test_command_line_lists_every_job():
 
     jobs = available_jobs()
     assert {"daily_rollup", "build_gold_marts_full", "conform_bronze_records", "reading_gaps"} <= set(jobs)
+
+
+def test_lags_are_found_in_one_grouping(spark):
+    rows = [(1, datetime(2026, 1, 1, h), float(h)) for h in (0, 1, 2, 5)]
+    lagged = forecast.lagged(spark.createDataFrame(rows, "station_id long, hour_start timestamp, no2 double"))
+    got = {r.hour_start.hour: (r.no2, r.lag_1, r.lag_2, r.lag_3, r.lag_24) for r in lagged.collect()}
+    assert got == {1: (1, 0, None, None, None), 2: (2, 1, 0, None, None), 3: (None, 2, 1, 0, None),
+                   6: (None, 5, None, None, None)}
+    assert "Join" not in _plan(lagged)
