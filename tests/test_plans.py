@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from airsift import session
 from airsift.jobs import gold, raw, reports
 from airsift.models import forecast
 from airsift.operators import incremental as I
@@ -72,6 +73,17 @@ def test_command_line_lists_every_job():
     assert {"daily_rollup", "build_gold_marts_full", "conform_bronze_records", "reading_gaps"} <= set(jobs)
 
 
+def test_tasks_of_a_large_table_read_a_bounded_share(spark, tmp_path):
+    # Twelve small files, which count as 4 MB each, on a session that asks for no more tasks than needed.
+    spark.range(0, 1200, 1, 12).write.parquet(str(tmp_path / "rows"))
+    session.prepare(spark)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_lags_are_found_in_one_grouping(spark):
     rows = [(1, datetime(2026, 1, 1, h), float(h)) for h in (0, 1, 2, 5)]
     lagged = forecast.lagged(spark.createDataFrame(rows, "station_id long, hour_start timestamp, no2 double"))
