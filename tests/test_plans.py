@@ -84,6 +84,18 @@ def test_tasks_of_a_large_table_read_a_bounded_share(spark, tmp_path):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+def test_shuffles_start_with_many_partitions_and_keep_a_higher_setting(spark):
+    key, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for given, expected in (("4", session.LEAST_PARTITIONS), ("3000", 3000)):
+            spark.conf.set(key, given)
+            session.prepare(spark)
+            assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) == expected
+    finally:
+        spark.conf.set(key, before)
+        session.prepare(spark)
+
+
 def test_lags_are_found_in_one_grouping(spark):
     rows = [(1, datetime(2026, 1, 1, h), float(h)) for h in (0, 1, 2, 5)]
     lagged = forecast.lagged(spark.createDataFrame(rows, "station_id long, hour_start timestamp, no2 double"))
