@@ -12,7 +12,7 @@ from airsift.plans import marts as P
 from airsift.sources import bronze as B
 from airsift.sources import marts as M
 from airsift.sources.landing import write_text_files
-from airsift.streaming import lake
+from airsift.streaming import lake, loaders
 from conftest import rows_of
 
 
@@ -94,6 +94,21 @@ def test_runs_may_be_split_anywhere_and_break_off(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(split.rejects).count() == 1
 
 
+def test_a_task_loads_many_small_files(spark, tmp_path):
+    one = Lake(spark, tmp_path / "one")
+    one.land([_file(hour, (1, f"08T{hour:02d}:00:00", 10.0)) for hour in range(24)] + [
+        (path.replace("testville", "otherville"), text) for path, text in
+        (_file(hour, (2, f"08T{hour:02d}:00:00", 10.0)) for hour in range(24))])
+    shares, lines_of_files = [], loaders.lines_of_files
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loaders, "lines_of_files",
+                      lambda files, root: shares.append(files.rdd.getNumPartitions()) or lines_of_files(files, root))
+        loaders.start_landing_loader(spark, one.raw, one.bronze, one.rejects, one.checkpoint).awaitTermination()
+    # No more tasks than cores for 48 small files.
+    assert shares == [spark.sparkContext.defaultParallelism]
+    assert B.read_bronze(spark, one.bronze).count() == 48
+
+
 def test_two_records_of_loaded_files_do_not_replace_each_others_rows(spark, tmp_path):
     one = Lake(spark, tmp_path / "one")
     one.land(FILES[:1])
