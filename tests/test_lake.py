@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,20 @@ def test_runs_may_be_split_anywhere_and_break_off(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(split.rejects).count() == 1
 
 
+def test_gold_is_updated_once_however_many_batches_a_run_takes(spark, tmp_path, monkeypatch):
+    whole, small = Lake(spark, tmp_path / "whole"), Lake(spark, tmp_path / "small")
+    whole.land(FILES)
+    whole.sync()
+    small.land(FILES)
+    updates, update_dates = [], P.update_dates
+    monkeypatch.setattr(P, "update_dates", lambda *a, **k: updates.append(a[2]) or update_dates(*a, **k))
+    lake.keep_current(spark, small.raw, small.bronze, small.gold, small.rejects, small.checkpoint, max_files_per_batch=1)
+    assert updates == [[date(2024, 1, 1), date(2024, 1, 8)]]
+    assert rows_of(B.read_bronze(spark, small.bronze)) == rows_of(B.read_bronze(spark, whole.bronze))
+    readings = R.normalize_readings(B.read_bronze(spark, small.bronze))
+    assert small.tables() == {name: rows_of(P.COMPUTE[name](readings)) for name in M.MARTS}
+
+
 def test_a_task_loads_many_small_files(spark, tmp_path):
     one = Lake(spark, tmp_path / "one")
     one.land([_file(hour, (1, f"08T{hour:02d}:00:00", 10.0)) for hour in range(24)] + [
