@@ -90,7 +90,7 @@ def annual_limits(readings: DataFrame) -> DataFrame:
     Day and year values are means of hour values, each rounded before it is used further. A
     rule without any value in a year has no row.
     """
-    hours = session.saved(station_hours(readings), "station-hours")
+    hours = session.saved(station_hours(readings), "station-hours", session.MANY_SHARES)
     day, year = F.to_date("hour_start"), F.year("hour_start")
 
     def means(pollutant: str, period: Column) -> DataFrame:
