@@ -202,29 +202,32 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
         .withColumn("host", _host(F.col("url"))).mapInArrow(
             parse, "page_id long, url string, host string, blocks array<struct<path:string,text:string,candidate:boolean>>"),
-        "page-blocks")
+        "page-blocks", compression="zstd")
     template = session.saved(_template(parsed), "templates")
 
     def size(found: Column) -> Column:
         return F.aggregate(found, F.lit(0), lambda n, b: n + F.length(b["text"]))
 
     candidates = F.filter("blocks", lambda b: b["candidate"])
-    varying = F.filter("content", lambda b: ~F.array_contains("template", _node(b["path"], b["text"])))
+    varying = F.filter("content", lambda b: ~F.array_contains("template", _node(b["path"], F.xxhash64(b["text"]))))
     found = parsed.join(template, "host", "left").select("page_id", "url", "template", candidates.alias("content")) \
         .select("page_id", "url", "content", F.when(F.col("template").isNotNull(), varying).alias("varying"))
     chosen = F.when(2 * size(F.col("varying")) >= size(F.col("content")), F.col("varying")).otherwise(F.col("content"))
     return found.select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), " ").alias("text"))
 
 
-def _node(path: Column, text: Column) -> Column:
+def _node(path: Column, text_hash: Column) -> Column:
     """Stands for a text in its place."""
-    return F.xxhash64(path, text)
+    return F.xxhash64(path, text_hash)
 
 
 def _template(parsed: DataFrame) -> DataFrame:
     """``host, template``: the nodes, by path and text, that all different pages of a host have."""
+    # Texts are only compared here, so their hashes are shuffled in their place.
+    parsed = parsed.select("host", "page_id", F.xxhash64("blocks.text").alias("content"), F.transform(
+        "blocks", lambda b: F.struct(b["path"].alias("path"), F.xxhash64(b["text"]).alias("text"))).alias("blocks"))
     # Copies of a page say nothing about what varies.
-    pages = parsed.groupBy("host", F.xxhash64("blocks.text").alias("content")).agg(F.min("page_id").alias("page_id"))
+    pages = parsed.groupBy("host", "content").agg(F.min("page_id").alias("page_id"))
     several = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= LEAST_PAGES)
     different = parsed.join(pages.select("host", "page_id"), ["host", "page_id"], "left_semi")
 
@@ -244,11 +247,10 @@ def _template(parsed: DataFrame) -> DataFrame:
 
     slots = shapes.join(reference, "host").select("host", "paths", "reference") \
         .mapInArrow(align, "host string, path string, slot string").groupBy("host", "path").agg(F.min("slot").alias("slot"))
-    # Nodes are counted by hashes, once a page, before they are shuffled.
-    nodes = different.select("host", F.explode(F.array_distinct(F.transform(
-        "blocks", lambda b: F.struct(b["path"].alias("path"), F.xxhash64(b["text"]).alias("text"),
-                                     _node(b["path"], b["text"]).alias("node"))))).alias("n")) \
-        .groupBy("host", "n.path", "n.text", "n.node").agg(F.count(F.lit(1)).alias("n"))
+    # Nodes are counted once a page before they are shuffled.
+    nodes = different.select("host", F.explode(F.array_distinct("blocks")).alias("n")) \
+        .groupBy("host", "n.path", "n.text").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("node", _node(F.col("path"), F.col("text")))
     return nodes.join(slots, ["host", "path"]).groupBy("host", "slot", "text") \
         .agg(F.sum("n").alias("n"), F.collect_set("node").alias("nodes")).join(several, "host") \
         .filter(F.col("n") >= F.col("pages")).groupBy("host").agg(F.flatten(F.collect_list("nodes")).alias("template"))
